@@ -104,7 +104,7 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     value_type = "bigint" if integral else "decimal(38,10)"
     values = df.select(F.col(col).cast(value_type).alias("x")).where(F.col("x").isNotNull())
     stats = values.agg(
-        F.count(F.lit(1)).alias("N"), F.min("x").alias("a"), F.max("x").alias("b")
+        F.count(F.lit(1)).alias("total"), F.min("x").alias("a"), F.max("x").alias("b")
     )
     a = stats.select("a").scalar()
     b = stats.select("b").scalar()
@@ -121,8 +121,8 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     width = (F.col("b") - F.col("a")).cast("double") / bins
-    frame = stats.where(F.col("N") > 0).select(
-        "N",
+    frame = stats.where(F.col("total") > 0).select(
+        "total",
         F.col("a").cast("double").alias("a"),
         width.alias("w"),
         F.explode(
@@ -136,7 +136,7 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
             (F.col("a") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
             (F.col("a") + F.col("bin") * F.col("w")).alias("hi"),
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            F.when(F.col("w") > 0, F.coalesce(F.col("n"), F.lit(0)) / (F.col("N") * F.col("w")))
+            F.when(F.col("w") > 0, F.coalesce(F.col("n"), F.lit(0)) / (F.col("total") * F.col("w")))
             .cast("double")
             .alias("density"),
         )
