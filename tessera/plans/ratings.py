@@ -17,7 +17,7 @@ from tessera.operators.aggregates import histogram, stats_columns
 from tessera.operators.joins import flag_missing, join_item_details, lookup_values
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.plans.films import title_map
-from tessera.runtime import job_dir, read_table, table_path
+from tessera.runtime import input_fingerprint, job_dir, read_table, table_path
 
 RATING_COLUMNS = ("user_id", "film_id", "rating", "ts", "received_at")
 VALIDATION_REASONS = ("null_rating", "bad_rating", "unknown_user", "unknown_film", "repeat", "valid")
@@ -287,12 +287,6 @@ def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
 # --------------------------------------------------------------------------
 
 
-def _input_digest(df: DataFrame) -> str:
-    import hashlib
-
-    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode("utf-8")).hexdigest()
-
-
 def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -316,7 +310,7 @@ def merge_current_ratings(spark: SparkSession, deliveries: DataFrame, table_dir:
     delivery's input files in a log, so merging the same delivery again
     changes nothing. Returns the current version.
     """
-    digest = _input_digest(deliveries)
+    digest = input_fingerprint(spark, deliveries)
     log_dir = f"{table_dir}/_merged"
     latest = _latest_version(spark, table_dir)
     if latest is not None:

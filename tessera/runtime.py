@@ -59,3 +59,22 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/tessera/{job}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Digest of the files behind a DataFrame: their paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in sorted(df.inputFiles()):
+        hpath = jvm.org.apache.hadoop.fs.Path(name)
+        status = hpath.getFileSystem(conf).getFileStatus(hpath)
+        parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
