@@ -25,6 +25,20 @@ def distinct_with_null(col: str | Column) -> Column:
     return F.count_distinct(c) + F.max(c.isNull()).cast("bigint")
 
 
+# HyperLogLog sketch size: 2^16 buckets, a relative standard error of about 0.4%.
+HLL_LG_K = 16
+
+
+def approx_distinct(col: str | Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-null values, from a mergeable HLL sketch.
+
+    Spark's DataSketches-based ``hll_sketch_agg`` keeps one compact binary
+    sketch per partition and merges them, so the estimate costs one pass and
+    no shuffle of the values themselves.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the integer and floating-point columns, in table order."""
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.aggregates import histogram, stats_columns
+from tessera.operators.aggregates import HLL_LG_K, approx_distinct, histogram, stats_columns
 from tessera.operators.joins import flag_missing, join_item_details, lookup_values
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.plans.films import title_map
@@ -164,11 +164,11 @@ def lookup_titles_for_member(spark: SparkSession, tables_dir: str, user_id: int
     return lookup_values(films_rated, read_table(spark, tables_dir, "films"), "film_id", "title")
 
 
-def rating_distinct_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of distinct viewers and films."""
+def rating_distinct_approx(spark: SparkSession, tables_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog sketch estimates of distinct viewers and films."""
     return _ratings(spark, tables_dir).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_est"),
-        F.approx_count_distinct("film_id", rsd).cast("bigint").alias("n_films_est"),
+        approx_distinct("user_id", lg_k).alias("n_users_est"),
+        approx_distinct("film_id", lg_k).alias("n_films_est"),
     )
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import TOKEN_MODES, TOKEN_PATTERN, tokens
+from tessera.operators.aggregates import HLL_LG_K, approx_distinct
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.runtime import read_table
+from tessera.runtime import read_text_table
 
 DEFAULT_NEEDLES = ("a", "b", "the", "Spark")
 
@@ -95,7 +96,7 @@ def max_tokens_by_mode(lines: DataFrame, modes: Sequence[str] = TOKEN_MODES) ->
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "doc_lines")
+    return read_text_table(spark, tables_dir, "doc_lines")
 
 
 def text_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,10 +150,10 @@ def top_words_approx(
     )
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct whitespace tokens."""
+def distinct_words_approx(spark: SparkSession, tables_dir: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog sketch estimate of the number of distinct whitespace tokens."""
     words = _lines(spark, tables_dir).select(F.explode(tokens(F.col("line"))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct_est"))
+    return words.agg(approx_distinct("word", lg_k).alias("n_distinct_est"))
 
 
 def top_words_per_document(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

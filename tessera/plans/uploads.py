@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.runtime import read_table
+from tessera.runtime import read_text_table
 from tessera.sources.uploads import DEFAULT_DATABASE, escaped_rows, header_names, load_uploads
 
 
 def csv_header_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned column names of every upload's header, with collisions flagged."""
-    return header_names(read_table(spark, tables_dir, "csv_uploads"))
+    return header_names(read_text_table(spark, tables_dir, "csv_uploads"))
 
 
 def escaped_text_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data line split into its backslash-escaped fields."""
-    return escaped_rows(read_table(spark, tables_dir, "csv_uploads"))
+    return escaped_rows(read_text_table(spark, tables_dir, "csv_uploads"))
 
 
 def csv_table_load(
     spark: SparkSession, tables_dir: str, database: str = DEFAULT_DATABASE, location: str | None = None
 ) -> DataFrame:
     """Load each upload into its own catalog table; report each upload's status."""
-    return load_uploads(spark, read_table(spark, tables_dir, "csv_uploads"), database, location)
+    return load_uploads(spark, read_text_table(spark, tables_dir, "csv_uploads"), database, location)
 
 
 # --------------------------------------------------------------------------
