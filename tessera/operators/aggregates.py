@@ -106,22 +106,30 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of the non-null values of ``col``.
 
     With minimum a and maximum b a value x falls in bin
-    ``floor(bins * (x - a) / (b - a)) + 1`` computed on exact decimals, the top
-    edge folded into the last bin. Every bin is reported, empty ones with n = 0;
-    density is ``n / (N * width)``. A constant column gives one bin with null
-    density, and no values give no rows. The range comes from a scalar
-    subquery, so no join is needed to bin the rows.
+    ``floor(bins * (x - a) / (b - a)) + 1``, computed exactly (integer floor
+    division for integer columns), the top edge folded into the last bin.
+    Every bin is reported, empty ones with n = 0; density is
+    ``n / (N * width)``. A constant column gives one bin with null density,
+    and no values give no rows.
+
+    Values are first combined into one row per distinct value, so binning
+    moves at most one row per distinct value; the range and count are one
+    scalar subquery shared by every expression that needs them.
     """
     integral = isinstance(
         df.schema[col].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     )
     value_type = "bigint" if integral else "decimal(38,10)"
-    values = df.select(F.col(col).cast(value_type).alias("x")).where(F.col("x").isNotNull())
-    stats = values.agg(
-        F.count(F.lit(1)).alias("total"), F.min("x").alias("a"), F.max("x").alias("b")
+    per_value = (
+        df.select(F.col(col).cast(value_type).alias("x"))
+        .where(F.col("x").isNotNull())
+        .groupBy("x")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    a = stats.select("a").scalar()
-    b = stats.select("b").scalar()
+    stats = per_value.select(
+        F.struct(F.sum("c").alias("total"), F.min("x").alias("a"), F.max("x").alias("b"))
+    ).scalar()
+    a, b, total = stats.getField("a"), stats.getField("b"), stats.getField("total")
     if integral:
         # Exact floor division of non-negative integers: (p - p mod q) / q.
         p = F.lit(bins).cast("bigint") * (F.col("x") - a)
@@ -130,18 +138,22 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     else:
         raw_bin = F.floor(F.lit(bins) * (F.col("x") - a) / (b - a)) + 1
     counts = (
-        values.select(F.when(a == b, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int").alias("bin"))
+        per_value.select(
+            F.when(a == b, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int").alias("bin"), "c"
+        )
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("c").alias("n"))
     )
-    width = (F.col("b") - F.col("a")).cast("double") / bins
-    frame = stats.where(F.col("total") > 0).select(
-        "total",
-        F.col("a").cast("double").alias("a"),
-        width.alias("w"),
-        F.explode(
-            F.when(F.col("a") == F.col("b"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))
-        ).alias("bin"),
+    width = (b - a).cast("double") / bins
+    frame = (
+        df.sparkSession.range(1)
+        .select(
+            total.alias("total"),
+            a.cast("double").alias("a"),
+            width.alias("w"),
+            F.explode(F.when(a == b, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins)))).alias("bin"),
+        )
+        .where(F.col("total").isNotNull())
     )
     return (
         frame.join(counts, "bin", "left")
