@@ -8,9 +8,10 @@ columns by position, all as strings.
 
 ``load_uploads`` turns every accepted upload into its own catalog table named
 after the file. All data lines are parsed in one distributed pass and staged
-partitioned by table name; then each table is recreated from its own staged
-partition (partition pruning keeps each load to its own rows). Only the list
-of uploads and their headers, one small row per file, reaches the driver.
+clustered and partitioned by table name; then each table is recreated from its
+own staged partition (partition pruning keeps each load to its own rows),
+several tables at a time. Only the list of uploads and their headers, one
+small row per file, reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.escaped import split_escaped
 from tessera.runtime import work_root
@@ -112,7 +112,7 @@ def load_uploads(
     uploads: DataFrame,
     database: str = DEFAULT_DATABASE,
     location: str | None = None,
-    parallelism: int = 8,
+    parallelism: int = 16,
 ) -> DataFrame:
     """Load every accepted upload into its own table of ``database``; return per-upload status.
 
@@ -130,9 +130,8 @@ def load_uploads(
     status = spark.read.parquet(status_dir)
 
     loaded = status.where(F.col("status") == "loaded").select("upload_path", "table_name")
-    escaped_rows(uploads).join(loaded, "upload_path").select("table_name", "line_no", "fields").write.mode(
-        "overwrite"
-    ).partitionBy("table_name").parquet(staging_dir)
+    staged_rows = escaped_rows(uploads).join(loaded, "upload_path").select("table_name", "line_no", "fields")
+    staged_rows.repartition("table_name").write.mode("overwrite").partitionBy("table_name").parquet(staging_dir)
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{root}'")
     targets = [(r.table_name, list(r.names)) for r in status.where(F.col("status") == "loaded").select("table_name", "names").collect()]
@@ -140,16 +139,12 @@ def load_uploads(
 
     def load_one(target):
         table, names = target
-        qualified = f"{_quote(database)}.{_quote(table)}"
-        schema = T.StructType([T.StructField(n, T.StringType(), True, {"comment": n}) for n in names])
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(
-            f"{database}.{table}", path=f"{root}/{table}", source="parquet", schema=schema
-        )
         rows = staged.where(F.col("table_name") == table).select(
-            *[F.get("fields", i).alias(n) for i, n in enumerate(names)]
+            *[F.get("fields", i).alias(n, metadata={"comment": n}) for i, n in enumerate(names)]
+        )
+        rows.write.mode("overwrite").format("parquet").option("path", f"{root}/{table}").saveAsTable(
+            f"{_quote(database)}.{_quote(table)}"
         )
-        rows.write.insertInto(qualified, overwrite=True)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(load_one, targets))
