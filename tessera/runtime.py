@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# Version of the on-disk layout of job output, checkpoints and state. Bumping it
+# gives every job fresh folders instead of resuming from incompatible ones.
+LAYOUT_VERSION = "1"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``tables_dir``."""
@@ -58,7 +62,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     other inputs never collide.
     """
     digest = hashlib.sha1("\0".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/tessera/{job}/{digest}"
+    return f"{work_root(spark)}/tessera/v{LAYOUT_VERSION}/{job}/{digest}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -63,9 +63,15 @@ def word_count_stream(lines: DataFrame, out_dir: str, live: bool = False, k: int
         spark = df.sparkSession
         write_batch(_second_counts(df), batch_id, counts_path)
         partials = spark.read.parquet(counts_path)
-        touched = partials.where(F.col("batch_id") == batch_id).select("batch_start").distinct()
+        mine = partials.where(F.col("batch_id") == batch_id)
+        first, last = mine.agg(F.min("batch_start"), F.max("batch_start")).first()
+        if first is None:
+            return
+        # Only this batch's seconds can change; the range filter lets Parquet
+        # statistics skip the files of older batches.
+        recent = partials.where(F.col("batch_start").between(first, last))
         totals = (
-            partials.join(touched, "batch_start", "left_semi")
+            recent.join(mine.select("batch_start").distinct(), "batch_start", "left_semi")
             .groupBy("batch_start", "word")
             .agg(F.sum("n").alias("n"))
         )
