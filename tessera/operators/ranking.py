@@ -75,3 +75,52 @@ def top_k_per_group(
     """The first ``k`` rows of every group, numbered 1 to k within the group."""
     window = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
+
+
+def exact_median(df: DataFrame, col: str) -> DataFrame:
+    """One row, ``median``: the exact median of the non-null values of ``col``.
+
+    The middle value, or the mean of the two middle values for an even count.
+    Values are combined into (value, count) rows, range-sorted once and
+    checkpointed; a table of per-partition totals (one row per partition)
+    locates the one or two partitions holding the middle ranks, and only
+    those are scanned with a running sum. No task ever holds more than one
+    sorted partition of distinct values.
+    """
+    work_root(df.sparkSession)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    numbered = (
+        counts.orderBy(col)
+        .select(
+            F.col(col).alias("_x"),
+            "_c",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mono"),
+        )
+        .checkpoint(eager=True)
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = numbered.groupBy("_part").agg(F.sum("_c").alias("_size")).select(
+        "_part", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    )
+    total = parts.select(F.sum("_size")).scalar()
+    low = F.floor((total + 1) / 2)
+    high = F.floor(total / 2) + 1
+
+    def within(offset, size, rank):
+        return (offset < rank) & (rank <= offset + size)
+
+    targets = parts.where(
+        within(F.col("_offset"), F.col("_size"), low) | within(F.col("_offset"), F.col("_size"), high)
+    ).select("_part", "_offset")
+    running = Window.partitionBy("_part").orderBy("_mono")
+    candidates = numbered.join(F.broadcast(targets), "_part").withColumn(
+        "_end", F.col("_offset") + F.sum("_c").over(running)
+    )
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_end") - F.col("_c") < rank) & (rank <= F.col("_end")), F.col("_x")))
+
+    return candidates.agg(
+        ((value_at(low).cast("double") + value_at(high).cast("double")) / 2).alias("median")
+    ).select(F.coalesce("median", F.lit(None).cast("double")).alias("median"))

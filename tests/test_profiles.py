@@ -60,3 +60,21 @@ def test_null_counts_as_a_distinct_value(spark):
     )
     row = M.summarize_members(df).collect()[0]
     assert tuple(row) == (3, 2, 2, 2, 2)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [[1, 2, 5, 5], [7], [3, 1, 2], [None, 4, None, 4, 4, 9], list(range(1000)) + [5] * 700, [None]],
+)
+def test_exact_median_matches_brute_force(spark, values):
+    from tessera.operators.ranking import exact_median
+
+    df = spark.createDataFrame([(v,) for v in values], "x int").repartition(7)
+    got = exact_median(df, "x").collect()[0].median
+    present = sorted(v for v in values if v is not None)
+    if not present:
+        assert got is None
+        return
+    n = len(present)
+    want = (present[(n - 1) // 2] + present[n // 2]) / 2
+    assert got == want
