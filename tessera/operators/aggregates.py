@@ -19,6 +19,14 @@ def value_counts(df: DataFrame, col: str, value_col: str | None = None) -> DataF
     return out.withColumnRenamed(col, value_col) if value_col else out
 
 
+def first_in_order(df: DataFrame, value: str, order: str, group: Sequence[str] = ()) -> DataFrame:
+    """The ``value`` of the row with the smallest ``order`` (per group, or overall).
+
+    An aggregate (``min_by``), so it needs no sort and no window.
+    """
+    return df.groupBy(*group).agg(F.min_by(value, order).alias(value))
+
+
 def distinct_with_null(col: str | Column) -> Column:
     """Number of distinct values, counting null as one more value when present."""
     c = F.col(col) if isinstance(col, str) else col

@@ -57,34 +57,36 @@ def document_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def count_containing(lines: DataFrame, needles: Sequence[str] = DEFAULT_NEEDLES) -> DataFrame:
+def count_containing(lines: DataFrame, needles: Sequence[str] = DEFAULT_NEEDLES, col: str = "line") -> DataFrame:
     """Lines holding each literal needle (lines, not occurrences), from one scan."""
-    line = F.col("line")
+    line = F.col(col)
     counts = [
         F.struct(F.lit(n).alias("needle"), F.count_if(line.contains(n)).alias("n")) for n in needles
     ]
     return lines.agg(F.array(*counts).alias("c")).select(F.inline("c"))
 
 
-def word_frequencies(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
-    """Occurrences of every token under ``mode``."""
-    words = lines.select(F.explode(tokens(F.col("line"), mode)).alias("word"))
+def word_frequencies(lines: DataFrame, mode: str = "whitespace", col: str = "line") -> DataFrame:
+    """Occurrences of every token of column ``col`` under ``mode``."""
+    words = lines.select(F.explode(tokens(F.col(col), mode)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_frequencies_by_mode(lines: DataFrame, modes: Sequence[str] = TOKEN_MODES) -> DataFrame:
+def word_frequencies_by_mode(
+    lines: DataFrame, modes: Sequence[str] = TOKEN_MODES, col: str = "line"
+) -> DataFrame:
     """Token frequencies under several rules side by side, from one scan."""
     per_mode = F.array(
-        *[F.struct(F.lit(m).alias("mode"), tokens(F.col("line"), m).alias("t")) for m in modes]
+        *[F.struct(F.lit(m).alias("mode"), tokens(F.col(col), m).alias("t")) for m in modes]
     )
     exploded = lines.select(F.inline(per_mode)).select("mode", F.explode("t").alias("word"))
     return exploded.groupBy("mode", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def max_tokens_by_mode(lines: DataFrame, modes: Sequence[str] = TOKEN_MODES) -> DataFrame:
+def max_tokens_by_mode(lines: DataFrame, modes: Sequence[str] = TOKEN_MODES, col: str = "line") -> DataFrame:
     """Largest token count of any line under each rule, from one scan."""
     maxima = [
-        F.struct(F.lit(m).alias("mode"), F.max(token_count(F.col("line"), m)).cast("int").alias("max_words"))
+        F.struct(F.lit(m).alias("mode"), F.max(token_count(F.col(col), m)).cast("int").alias("max_words"))
         for m in modes
     ]
     return lines.agg(F.array(*maxima).alias("m")).select(F.inline("m"))

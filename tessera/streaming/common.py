@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tessera.runtime import table_path
+from tessera.runtime import path_exists, table_path
 
 LIVE_INTERVAL = "1 second"
 
@@ -101,8 +101,6 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The batch-keyed table at ``path``; empty with ``schema`` before the first batch."""
-    from tessera.runtime import path_exists
-
     if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
     return spark.read.parquet(path)

@@ -89,3 +89,13 @@ def test_first_line_follows_line_numbers(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     got = {r[0]: r[1:] for r in rows_of(X.document_report(df).select("file_name", "first_line", "n_lines", "max_words"))}
     assert got == {"d": ("first", 3, 1), "e": ("only", 1, 1)}
+
+
+def test_first_in_order_and_custom_text_column(spark):
+    from tessera.operators.aggregates import first_in_order
+
+    df = spark.createDataFrame([("d", 3, "c"), ("d", 1, "a b"), ("e", 2, "z")], "doc string, pos int, body string")
+    assert sorted(rows_of(first_in_order(df, "body", "pos", ["doc"]))) == [("d", "a b"), ("e", "z")]
+    assert rows_of(first_in_order(df, "body", "pos")) == [("a b",)]
+    counts = sorted(rows_of(X.word_frequencies(df, col="body")))
+    assert counts == [("a", 1), ("b", 1), ("c", 1), ("z", 1)]
