@@ -10,6 +10,8 @@ per-viewer top-k lists are cut down per partition before the shuffle.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -287,6 +289,11 @@ def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
 # --------------------------------------------------------------------------
 
 
+STATE_DATABASE = "tessera_state"
+STATE_BUCKETS = 64
+STATE_SCHEMA = "user_id BIGINT, film_id BIGINT, rating INT, ts BIGINT, received_at TIMESTAMP, n_deliveries BIGINT"
+
+
 def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -301,34 +308,56 @@ def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return max(versions) if versions else None
 
 
-def merge_current_ratings(spark: SparkSession, deliveries: DataFrame, table_dir: str) -> DataFrame:
+def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int) -> str:
+    """Catalog name of one state version, registered over its folder if this session lacks it.
+
+    Each version is a bucketed table (clustered and sorted by user_id, film_id),
+    so a merge joins it with the delivery without shuffling the state.
+    """
+    digest = hashlib.sha1(table_dir.encode("utf-8")).hexdigest()[:10]
+    name = f"{STATE_DATABASE}.current_ratings_{digest}_v{version}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STATE_DATABASE} LOCATION '{table_dir}/_catalog'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({STATE_SCHEMA}) USING parquet "
+        f"CLUSTERED BY (user_id, film_id) SORTED BY (user_id, film_id) INTO {buckets} BUCKETS "
+        f"LOCATION '{table_dir}/v={version}'"
+    )
+    return name
+
+
+def merge_current_ratings(
+    spark: SparkSession, deliveries: DataFrame, table_dir: str, buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """Merge a delivery of rating events into the current-rating table at ``table_dir``.
 
     New pairs are inserted; an existing pair is replaced only by a newer row
     (greater ts, then received_at, then rating) and its delivery count grows.
-    Each merge writes a new version ``v=N`` of the table and records the
-    delivery's input files in a log, so merging the same delivery again
-    changes nothing. Returns the current version.
+    Each merge writes a new version ``v=N`` of the table, bucketed by
+    (user_id, film_id): the delivery is reduced to one row per pair and
+    hash-partitioned into the same buckets, so the full outer join with the
+    previous version moves only the delivery. The delivery's input files are
+    recorded in a log, so merging the same delivery again changes nothing.
+    Returns the current version.
     """
     digest = input_fingerprint(spark, deliveries)
     log_dir = f"{table_dir}/_merged"
     latest = _latest_version(spark, table_dir)
     if latest is not None:
+        current = spark.table(_state_table(spark, table_dir, latest, buckets))
         seen = spark.read.parquet(log_dir).where(F.col("digest") == digest).limit(1).count() > 0
         if seen:
-            return spark.read.parquet(f"{table_dir}/v={latest}")
-    incoming = current_ratings(deliveries)
+            return current
+    incoming = current_ratings(deliveries).repartition(buckets, "user_id", "film_id")
     if latest is None:
         merged = incoming
         version = 1
     else:
-        state = spark.read.parquet(f"{table_dir}/v={latest}")
         inc = incoming.select(
             "user_id", "film_id",
             F.struct("ts", "received_at", "rating").alias("new"),
             F.col("n_deliveries").alias("new_n"),
         )
-        old = state.select(
+        old = current.select(
             "user_id", "film_id",
             F.struct("ts", "received_at", "rating").alias("old"),
             F.col("n_deliveries").alias("old_n"),
@@ -344,9 +373,12 @@ def merge_current_ratings(spark: SparkSession, deliveries: DataFrame, table_dir:
             (F.coalesce("old_n", F.lit(0)) + F.coalesce("new_n", F.lit(0))).alias("n_deliveries"),
         )
         version = latest + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    name = _state_table(spark, table_dir, version, buckets)
+    merged.select("user_id", "film_id", "rating", "ts", "received_at", "n_deliveries").write.insertInto(
+        name, overwrite=True
+    )
     spark.createDataFrame([(digest, version)], "digest string, version int").write.mode("append").parquet(log_dir)
-    return spark.read.parquet(f"{table_dir}/v={version}")
+    return spark.table(name)
 
 
 def rating_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -112,3 +112,23 @@ def test_rating_streams_restart(spark, tmp_path):
         data_dir,
         ratings.STREAM_LATE_RATING_ALERTS_SQL,
     )
+
+
+def test_live_totals_follow_files_as_they_land(spark, tmp_path):
+    from conftest import tables
+
+    data_dir = tables("sf0.01")
+    src = str(tmp_path / "src")
+    schema = _split(spark, data_dir, "line_stream", ["arrived_at", "seq"], 2, src)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = str(tmp_path / "live")
+    query = words.word_totals_stream(common.folder_stream(spark, str(landing), schema, "*.parquet"), out, live=True)
+    try:
+        for i in (1, 2):
+            (part_file,) = glob.glob(f"{src}/part-{i:03d}/*.parquet")
+            shutil.copy(part_file, landing / f"part-{i:03d}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(words.current_totals(spark, out), data_dir, words.STREAM_WORD_TOTALS_SQL)
