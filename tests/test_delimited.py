@@ -9,6 +9,7 @@ def lines(spark, items):
 
 
 def test_member_lines(spark):
+    # Made-up record lines for the test, some malformed on purpose.
     df = lines(spark, ["1|24|M|student|00123", "2||F|x|y", "3|99999999999|F|x|y", "4|30|||", "5|30|M|a", "x|1|M|a|b", "6|7|M|a|T8H|extra"])
     parsed = parse_records(df, MEMBER_LAYOUT)
     assert sorted(rows_of(accepted(parsed, MEMBER_LAYOUT))) == [

@@ -66,6 +66,7 @@ def test_upsert_newest_event_wins_and_rerun_changes_nothing(spark, tmp_path):
 
 
 def test_validation_reasons_on_small_rows(spark, tmp_path):
+    # Made-up rating events for the test, invalid on purpose.
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     ratings = spark.createDataFrame(
         [(1, 1, 3, 1, t), (1, 1, 3, 1, t), (1, 1, None, 2, t), (9, 1, 7, 3, t), (1, 9, 0, 4, t)], RATING_SCHEMA

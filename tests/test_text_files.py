@@ -28,6 +28,7 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
 
 
 def test_file_readers_give_the_job_inputs(spark, tmp_path):
+    # Made-up files for the test, with malformed lines on purpose.
     (tmp_path / "p").mkdir()
     (tmp_path / "p" / "day=001.csv").write_text("ann,mug,4.50\nbo,pen,free\n\ncy,cup,1\n")
     assert sorted((r.user_name, r.product, str(r.price)) for r in read_purchase_files(spark, str(tmp_path / "p")).collect()) == [

@@ -33,6 +33,7 @@ def test_table_load_status_matches_sql_and_tables_exist(spark, data_dir, tmp_pat
 
 
 def test_escaped_split_edge_cases(spark):
+    # Made-up escaped lines for the test.
     lines = [r"1,x\,y,z", "2,,", r"a\\b,\N,c\\", "end\\", r"q\N", "", 'say "hi",x']
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
     got = [r.f for r in df.orderBy("i").select(split_escaped(F.col("line")).alias("f")).collect()]
@@ -40,6 +41,7 @@ def test_escaped_split_edge_cases(spark):
 
 
 def test_load_twice_keeps_one_copy_and_rejects_collisions(spark, tmp_path):
+    # Made-up uploads for the test; one header collides on purpose.
     rows = [
         ("uploads/t/orders.v2.csv", 1, 'order id,"unit price",ship to'),
         ("uploads/t/orders.v2.csv", 2, r"1,2\,5,home"),
