@@ -26,7 +26,7 @@ def test_table_load_status_matches_sql_and_tables_exist(spark, data_dir, tmp_pat
     assert_matches_sql(status, data_dir, U.CSV_TABLE_LOAD_SQL)
     loaded = status.where(F.col("status") == "loaded").collect()
     assert loaded
-    for row in loaded[:3]:
+    for row in loaded:
         table = spark.table(f"load_test.{row.table_name}")
         assert table.count() == row.n_rows
         assert len(table.columns) == row.n_columns
