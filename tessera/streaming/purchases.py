@@ -1,13 +1,23 @@
 """Keep the purchase report current while purchase files keep arriving.
 
-Each micro-batch holds whole files. It is classified once (the batch is
-persisted for the three writes) into per-file partial aggregates, written
-under the batch id: purchases, revenue and rejects per file, the distinct
-users per file, and purchases per product per file. When a file name shows
-up again in a later batch, only its latest batch counts, so a file seen again
-is never counted twice; a replayed batch rewrites its own partials. After
-each batch the report is recomputed from the partials (which are far smaller
-than the lines) and published under the batch id.
+Each file arrives whole and is read exactly once: the file source records
+every processed file in its checkpoint, so after a restart a file already
+seen is neither lost nor counted again. The running figures live in Spark's
+state store, kept by three streaming queries over the same file stream, so the
+work per batch depends on the batch, not on the history:
+
+* totals: one streaming aggregation (purchases, revenue, rejects), whose
+  updated single row is published per batch;
+* products: purchases per product in update mode; each batch's changed
+  products are compared with the previous top product (counts only grow), so
+  the top product is updated from a handful of rows;
+* users: ``dropDuplicates`` on the user name emits each user once; the number
+  of new users per batch is published, and the distinct-user count is their
+  sum.
+
+Every publication is written under its batch id with dynamic partition
+overwrite, so a replayed batch rewrites its own row. The report is the latest
+totals, the user count and the latest top product.
 """
 
 from __future__ import annotations
@@ -18,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.purchases import REVENUE_TYPE, top_product_of, classify_purchase_lines
-from tessera.runtime import job_dir, path_exists, table_path
-from tessera.streaming.common import run, table_stream, with_trigger, write_batch
+from tessera.plans.purchases import REVENUE_TYPE, classify_purchase_lines
+from tessera.runtime import job_dir, table_path
+from tessera.streaming.common import batch_writer, read_batches, run, table_stream, with_trigger, write_batch
 
 REPORT_SCHEMA = (
     "n_purchases bigint, n_users bigint, revenue decimal(38,2), top_product string, "
@@ -28,69 +38,80 @@ REPORT_SCHEMA = (
 )
 
 
-def report_from_partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The purchase report over the latest partials of every file seen so far."""
-    files = spark.read.parquet(f"{out_dir}/files")
-    latest = files.groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
-    current = ["file_name", "batch_id"]
-    files = files.join(latest, current, "left_semi")
-    users = spark.read.parquet(f"{out_dir}/users").join(latest, current, "left_semi")
-    products = spark.read.parquet(f"{out_dir}/products").join(latest, current, "left_semi")
-    top = top_product_of(products.groupBy("product").agg(F.sum("n").alias("n")))
-    top = top.select(F.struct("top_product", "top_product_purchases")).scalar()
-    n_users = users.select(F.count_distinct("user_name")).scalar()
-    return files.agg(
-        F.coalesce(F.sum("n_purchases"), F.lit(0)).cast("bigint").alias("n_purchases"),
-        F.coalesce(n_users, F.lit(0)).cast("bigint").alias("n_users"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
-        top.getField("top_product").alias("top_product"),
-        F.coalesce(top.getField("top_product_purchases"), F.lit(0)).cast("bigint").alias("top_product_purchases"),
-        F.coalesce(F.sum("n_rejected"), F.lit(0)).cast("bigint").alias("n_rejected"),
+def _better_product(rows: DataFrame) -> DataFrame:
+    """The row with most purchases, ties to the smallest product name (none when empty)."""
+    order = F.struct((-F.col("n")).alias("neg_n"), F.col("product").alias("product"))
+    return rows.agg(F.min_by(F.struct("product", "n"), order).alias("top")).where(F.col("top").isNotNull()).select(
+        "top.product", "top.n"
     )
 
 
-def purchase_report_stream(lines: DataFrame, out_dir: str, live: bool = False) -> StreamingQuery:
-    """Classify each arriving batch of purchase files and republish the report."""
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        classified = classify_purchase_lines(df).persist()
-        valid = F.col("reason").isNull()
-        write_batch(
-            classified.groupBy("file_name").agg(
-                F.count_if(valid).alias("n_purchases"),
-                F.sum("price").alias("revenue"),
-                F.count_if(~valid).alias("n_rejected"),
-            ),
-            batch_id,
-            f"{out_dir}/files",
-        )
-        write_batch(
-            classified.where(valid).select("file_name", "user_name").distinct(), batch_id, f"{out_dir}/users"
-        )
-        write_batch(
-            classified.where(valid).groupBy("file_name", "product").agg(F.count(F.lit(1)).alias("n")),
-            batch_id,
-            f"{out_dir}/products",
-        )
-        classified.unpersist()
-        write_batch(report_from_partials(spark, out_dir), batch_id, f"{out_dir}/report")
-
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
-    return with_trigger(writer, live).start()
+def _top_product_writer(out_dir: str):
+    top_path = f"{out_dir}/top_product"
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        earlier = read_batches(spark, top_path, "product string, n bigint").where(F.col("batch_id") < batch_id)
+        last = earlier.select(F.max("batch_id")).scalar()
+        previous = earlier.where(F.col("batch_id") == last).select("product", "n")
+        # A previous top product that changed in this batch comes with its new count.
+        unchanged = previous.join(changed.select("product"), "product", "left_anti")
+        write_batch(_better_product(changed.select("product", "n").unionByName(unchanged)), batch_id, top_path)
+
+    return handle
+
+
+def _new_users_writer(out_dir: str):
+    def handle(new_users: DataFrame, batch_id: int) -> None:
+        write_batch(new_users.agg(F.count(F.lit(1)).alias("new_users")), batch_id, f"{out_dir}/users")
+
+    return handle
+
+
+def purchase_report_stream(lines: DataFrame, out_dir: str, live: bool = False) -> list[StreamingQuery]:
+    """Start (and, unless ``live``, drain) the three queries that keep the report current."""
+    classified = classify_purchase_lines(lines)
+    valid = F.col("reason").isNull()
+    totals = classified.groupBy().agg(
+        F.count_if(valid).alias("n_purchases"),
+        F.sum("price").alias("revenue"),
+        F.count_if(~valid).alias("n_rejected"),
+    )
+    products = classified.where(valid).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    users = classified.where(valid).select("user_name").dropDuplicates(["user_name"])
+    writers = [
+        totals.writeStream.outputMode("update").foreachBatch(batch_writer(f"{out_dir}/totals")),
+        products.writeStream.outputMode("update").foreachBatch(_top_product_writer(out_dir)),
+        users.writeStream.outputMode("append").foreachBatch(_new_users_writer(out_dir)),
+    ]
+    queries = []
+    for name, writer in zip(("totals", "products", "users"), writers):
+        query = with_trigger(writer.option("checkpointLocation", f"{out_dir}/checkpoint/{name}"), live).start()
+        queries.append(run(query, live))
+    return queries
 
 
 def published_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The report published by the latest batch (zero counts before any file)."""
-    if not path_exists(spark, f"{out_dir}/report"):
-        return spark.createDataFrame([(0, 0, Decimal("0.00"), None, 0, 0)], REPORT_SCHEMA)
-    reports = spark.read.parquet(f"{out_dir}/report")
-    last = reports.select(F.max("batch_id")).scalar()
-    return reports.where(F.col("batch_id") == last).drop("batch_id")
+    """The current report: latest totals, distinct users so far, latest top product."""
+    totals = read_batches(spark, f"{out_dir}/totals", "n_purchases bigint, revenue decimal(38,2), n_rejected bigint")
+    users = read_batches(spark, f"{out_dir}/users", "new_users bigint")
+    top = read_batches(spark, f"{out_dir}/top_product", "product string, n bigint")
+    latest = F.max_by(F.struct("n_purchases", "revenue", "n_rejected"), "batch_id")
+    current = totals.agg(latest.alias("t"))
+    best = top.agg(F.max_by(F.struct("product", "n"), "batch_id").alias("p"))
+    n_users = users.select(F.sum("new_users")).scalar()
+    return current.select(
+        F.coalesce(F.col("t.n_purchases"), F.lit(0)).cast("bigint").alias("n_purchases"),
+        F.coalesce(n_users, F.lit(0)).cast("bigint").alias("n_users"),
+        F.coalesce(F.col("t.revenue"), F.lit(Decimal("0.00"))).cast(REVENUE_TYPE).alias("revenue"),
+        best.select("p.product").scalar().alias("top_product"),
+        F.coalesce(best.select("p.n").scalar(), F.lit(0)).cast("bigint").alias("top_product_purchases"),
+        F.coalesce(F.col("t.n_rejected"), F.lit(0)).cast("bigint").alias("n_rejected"),
+    )
 
 
 def stream_purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The purchase report kept current as purchase files arrive."""
     out = job_dir(spark, "purchase_report_stream", table_path(tables_dir, "purchase_lines"))
-    run(purchase_report_stream(table_stream(spark, tables_dir, "purchase_lines"), out), False)
+    purchase_report_stream(table_stream(spark, tables_dir, "purchase_lines"), out)
     return published_report(spark, out)

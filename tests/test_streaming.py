@@ -51,10 +51,13 @@ def _run_in_halves(spark, schema, src, out, start, parts):
             os.makedirs(landing)
         shutil.copy(part_file, f"{landing}/part-{i:03d}.parquet")
         if i == parts // 2 or i == parts:
-            stream = common.folder_stream(spark, landing, schema, "*.parquet", max_files_per_trigger=1)
-            common.run(start(stream, out, False), False)
-    stream = common.folder_stream(spark, landing, schema, "*.parquet", max_files_per_trigger=1)
-    common.run(start(stream, out, False), False)
+            _drain(start(common.folder_stream(spark, landing, schema, "*.parquet", max_files_per_trigger=1), out, False))
+    _drain(start(common.folder_stream(spark, landing, schema, "*.parquet", max_files_per_trigger=1), out, False))
+
+
+def _drain(started):
+    for query in started if isinstance(started, list) else [started]:
+        common.run(query, False)
 
 
 def test_word_count_restart_and_straddling_seconds(spark, tmp_path):
