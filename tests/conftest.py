@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -8,15 +7,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """Folder of one copy of the tables: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
-    path = os.path.join(DATA_ROOT, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
-    return path
+import oracle
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +31,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def data_dir(request):
-    return tables(request.param)
+    return oracle.tables(request.param)
 
 
 @pytest.fixture
 def small_dir():
-    return tables("sf0.001")
+    return oracle.tables("sf0.001")

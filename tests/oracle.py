@@ -10,6 +10,15 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
+
+
+def tables(name: str) -> str:
+    """Folder of one copy of the tables under TEST_DATA_DIR: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
 
 
 def duck(tables_dir: str, sql: str):

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from oracle import assert_matches_sql, rows_of
+from oracle import assert_matches_sql, rows_of, tables
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_item_details, lookup_values
@@ -33,8 +33,6 @@ def test_jobs_match_reference_sql(spark, data_dir, job, sql):
 
 
 def test_title_lookup_for_member_present_at_larger_scale(spark):
-    from conftest import tables
-
     data_dir = tables("sf0.1")
     assert_matches_sql(R.lookup_titles_for_member(spark, data_dir), data_dir, R.LOOKUP_TITLES_FOR_MEMBER_SQL)
 

@@ -3,7 +3,7 @@ import os
 import shutil
 
 import pytest
-from oracle import assert_matches_sql
+from oracle import assert_matches_sql, tables
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -61,8 +61,6 @@ def _drain(started):
 
 
 def test_word_count_restart_and_straddling_seconds(spark, tmp_path):
-    from conftest import tables
-
     data_dir = tables("sf0.01")
     src = str(tmp_path / "src")
     schema = _split(spark, data_dir, "line_stream", ["arrived_at", "seq"], 6, src)
@@ -73,8 +71,6 @@ def test_word_count_restart_and_straddling_seconds(spark, tmp_path):
 
 
 def test_totals_and_event_time_restart(spark, tmp_path):
-    from conftest import tables
-
     data_dir = tables("sf0.01")
     src = str(tmp_path / "src")
     schema = _split(spark, data_dir, "line_stream", ["arrived_at", "seq"], 4, src)
@@ -89,8 +85,6 @@ def test_totals_and_event_time_restart(spark, tmp_path):
 
 
 def test_purchase_stream_restart_counts_each_file_once(spark, tmp_path):
-    from conftest import tables
-
     data_dir = tables("sf0.01")
     src = str(tmp_path / "src")
     schema = _split(spark, data_dir, "purchase_lines", ["file_name", "line_no"], 4, src, whole="file_name")
@@ -100,8 +94,6 @@ def test_purchase_stream_restart_counts_each_file_once(spark, tmp_path):
 
 
 def test_rating_streams_restart(spark, tmp_path):
-    from conftest import tables
-
     data_dir = tables("odd")
     src = str(tmp_path / "src")
     schema = _split(spark, data_dir, "film_ratings", ["received_at"], 4, src)
@@ -118,8 +110,6 @@ def test_rating_streams_restart(spark, tmp_path):
 
 
 def test_live_totals_follow_files_as_they_land(spark, tmp_path):
-    from conftest import tables
-
     data_dir = tables("sf0.01")
     src = str(tmp_path / "src")
     schema = _split(spark, data_dir, "line_stream", ["arrived_at", "seq"], 2, src)
