@@ -234,14 +234,17 @@ def film_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_ratings(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
-    """Every rating row with the list of reasons it fails (empty when valid).
-
-    Identical rows are first collapsed into one group row with a copy count
-    (a map-side-combined aggregation), the reference checks run on the groups,
-    and the copies are expanded again: copy 1 keeps the group's reasons,
-    every further copy adds ``repeat``.
+    """Checked rating rows: each distinct row with its reasons and how many copies it stands for.
+
+    Identical rows are collapsed into one group with a copy count (a
+    map-side-combined aggregation), and the checks against the viewer and film
+    tables run once per group. A group yields at most two rows: its first copy
+    with the group's reasons (``copies`` = 1), and, when repeated, the other
+    copies with ``repeat`` added (``copies`` = the number of repeats). No group
+    is ever expanded row by row, so a row repeated millions of times costs one
+    output row.
     """
-    groups = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    groups = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     groups = flag_missing(groups, members, "user_id", "unknown_user")
     groups = flag_missing(groups, films, "film_id", "unknown_film")
     rating = F.col("rating")
@@ -251,11 +254,18 @@ def validate_ratings(ratings: DataFrame, members: DataFrame, films: DataFrame) -
         F.when(F.col("unknown_user"), F.lit("unknown_user")),
         F.when(F.col("unknown_film"), F.lit("unknown_film")),
     )
-    base = groups.select(*RATING_COLUMNS, "copies", F.filter(checks, lambda r: r.isNotNull()).alias("base"))
-    copies = base.select(*RATING_COLUMNS, "base", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return copies.select(
-        *RATING_COLUMNS,
-        F.when(F.col("copy") > 1, F.concat("base", F.array(F.lit("repeat")))).otherwise(F.col("base")).alias("reasons"),
+    base = F.filter(checks, lambda r: r.isNotNull())
+    parts = F.array(
+        F.struct(base.alias("reasons"), F.lit(1).cast("bigint").alias("copies")),
+        F.struct(
+            F.concat(base, F.array(F.lit("repeat"))).alias("reasons"),
+            (F.col("n_copies") - 1).alias("copies"),
+        ),
+    )
+    return (
+        groups.select(*RATING_COLUMNS, F.inline(parts))
+        .where(F.col("copies") > 0)
+        .select(*RATING_COLUMNS, "reasons", "copies")
     )
 
 
@@ -263,8 +273,9 @@ def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Check every rating event; write clean and quarantined rows; count rows per reason.
 
     One pass writes the checked rows partitioned by outcome: ``outcome=clean``
-    is the clean table, ``outcome=quarantine`` holds failing rows with their
-    reasons. The counts are read back from that table.
+    is the clean table (one row per distinct valid event), ``outcome=quarantine``
+    holds failing rows with their reasons and the number of copies each stands
+    for. The counts are read back from that table.
     """
     src = table_path(tables_dir, "film_ratings")
     out = out_dir or job_dir(spark, "rating_validation", src)
@@ -277,9 +288,13 @@ def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
         "outcome", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     ).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/checked")
     written = spark.read.parquet(f"{out}/checked")
+
+    def rows_with(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0)).cast("bigint")
+
     per_reason = F.array(
-        *[F.struct(F.lit(r).alias("reason"), F.count_if(F.array_contains("reasons", r)).alias("n")) for r in VALIDATION_REASONS[:-1]],
-        F.struct(F.lit("valid").alias("reason"), F.count_if(F.col("outcome") == "clean").alias("n")),
+        *[F.struct(F.lit(r).alias("reason"), rows_with(F.array_contains("reasons", r)).alias("n")) for r in VALIDATION_REASONS[:-1]],
+        F.struct(F.lit("valid").alias("reason"), rows_with(F.col("outcome") == "clean").alias("n")),
     )
     return written.agg(per_reason.alias("c")).select(F.inline("c"))
 

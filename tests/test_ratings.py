@@ -71,16 +71,28 @@ def test_validation_reasons_on_small_rows(spark, tmp_path):
     )
     members = spark.createDataFrame([(1,)], "user_id bigint")
     films = spark.createDataFrame([(1,)], "film_id bigint")
-    got = sorted(((r.rating, r.ts, tuple(r.reasons)) for r in R.validate_ratings(ratings, members, films).collect()), key=str)
+    got = sorted(((r.rating, r.ts, tuple(r.reasons), r.copies) for r in R.validate_ratings(ratings, members, films).collect()), key=str)
     assert got == sorted([
-        (3, 1, ()),
-        (3, 1, ("repeat",)),
-        (None, 2, ("null_rating",)),
-        (7, 3, ("bad_rating", "unknown_user")),
-        (0, 4, ("bad_rating", "unknown_film")),
+        (3, 1, (), 1),
+        (3, 1, ("repeat",), 1),
+        (None, 2, ("null_rating",), 1),
+        (7, 3, ("bad_rating", "unknown_user"), 1),
+        (0, 4, ("bad_rating", "unknown_film"), 1),
     ], key=str)
 
 
+def test_validation_keeps_a_heavily_repeated_row_compact(spark):
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up repeated event for the test.
+    ratings = spark.range(5000).selectExpr(
+        "1L AS user_id", "1L AS film_id", "4 AS rating", "10L AS ts", f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}' AS received_at"
+    )
+    members = spark.createDataFrame([(1,)], "user_id bigint")
+    films = spark.createDataFrame([(1,)], "film_id bigint")
+    got = sorted((tuple(r.reasons), r.copies) for r in R.validate_ratings(ratings, members, films).collect())
+    assert got == [((), 1), (("repeat",), 4999)]
+
+
 def test_top_rated_ranks_and_median_estimate(spark, data_dir):
     top = R.top_rated_by_member(spark, data_dir)
     assert top.agg(F.max("rank")).collect()[0][0] <= 33
