@@ -77,19 +77,17 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One row, ``median``: the exact median of the non-null values of ``col``.
+def sorted_value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-null values of ``col`` with their counts, range-sorted and checkpointed.
 
-    The middle value, or the mean of the two middle values for an even count.
-    Values are combined into (value, count) rows, range-sorted once and
-    checkpointed; a table of per-partition totals (one row per partition)
-    locates the one or two partitions holding the middle ranks, and only
-    those are scanned with a running sum. No task ever holds more than one
-    sorted partition of distinct values.
+    Columns: ``_x`` (value), ``_c`` (count), ``_part`` (partition of the sort),
+    ``_mono`` (increasing within a partition, in value order). Rows are
+    combined per value map-side first, so the sort moves one row per distinct
+    value; the checkpoint makes every later use read the same numbering.
     """
     work_root(df.sparkSession)
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    numbered = (
+    return (
         counts.orderBy(col)
         .select(
             F.col(col).alias("_x"),
@@ -99,6 +97,16 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
         )
         .checkpoint(eager=True)
     )
+
+
+def median_of_sorted(numbered: DataFrame) -> DataFrame:
+    """One row, ``median``, from a ``sorted_value_counts`` table.
+
+    The middle value, or the mean of the two middle values for an even count.
+    A table of per-partition totals (one row per partition) locates the one or
+    two partitions holding the middle ranks, and only those are scanned with a
+    running sum, so no task holds more than one sorted partition.
+    """
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = numbered.groupBy("_part").agg(F.sum("_c").alias("_size")).select(
         "_part", "_size", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
@@ -124,3 +132,8 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
     return candidates.agg(
         ((value_at(low).cast("double") + value_at(high).cast("double")) / 2).alias("median")
     ).select(F.coalesce("median", F.lit(None).cast("double")).alias("median"))
+
+
+def exact_median(df: DataFrame, col: str) -> DataFrame:
+    """One row, ``median``: the exact median of the non-null values of ``col``."""
+    return median_of_sorted(sorted_value_counts(df, col))
