@@ -19,7 +19,7 @@ from tessera.operators.aggregates import HLL_LG_K, approx_distinct, histogram, s
 from tessera.operators.joins import flag_missing, join_item_details, lookup_values
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.plans.films import title_map
-from tessera.runtime import input_fingerprint, job_dir, read_table, table_path
+from tessera.runtime import folder_bytes, input_bytes, input_fingerprint, job_dir, read_table, table_path
 
 RATING_COLUMNS = ("user_id", "film_id", "rating", "ts", "received_at")
 VALIDATION_REASONS = ("null_rating", "bad_rating", "unknown_user", "unknown_film", "repeat", "valid")
@@ -305,7 +305,10 @@ def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 STATE_DATABASE = "tessera_state"
-STATE_BUCKETS = 64
+# Bucket sizing of the current-rating table: at least 8 buckets, about 512 MB
+# of Parquet per bucket, always a power of two.
+MIN_STATE_BUCKETS = 8
+STATE_BUCKET_BYTES = 512 * 1024 * 1024
 STATE_SCHEMA = "user_id BIGINT, film_id BIGINT, rating INT, ts BIGINT, received_at TIMESTAMP, n_deliveries BIGINT"
 
 
@@ -323,6 +326,14 @@ def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return max(versions) if versions else None
 
 
+def state_buckets(n_bytes: int, at_least: int = MIN_STATE_BUCKETS) -> int:
+    """Power-of-two bucket count giving about ``STATE_BUCKET_BYTES`` per bucket."""
+    buckets = max(at_least, MIN_STATE_BUCKETS)
+    while buckets * STATE_BUCKET_BYTES < n_bytes:
+        buckets *= 2
+    return buckets
+
+
 def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int) -> str:
     """Catalog name of one state version, registered over its folder if this session lacks it.
 
@@ -341,7 +352,7 @@ def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int
 
 
 def merge_current_ratings(
-    spark: SparkSession, deliveries: DataFrame, table_dir: str, buckets: int = STATE_BUCKETS
+    spark: SparkSession, deliveries: DataFrame, table_dir: str, buckets: int | None = None
 ) -> DataFrame:
     """Merge a delivery of rating events into the current-rating table at ``table_dir``.
 
@@ -350,19 +361,29 @@ def merge_current_ratings(
     Each merge writes a new version ``v=N`` of the table, bucketed by
     (user_id, film_id): the delivery is reduced to one row per pair and
     hash-partitioned into the same buckets, so the full outer join with the
-    previous version moves only the delivery. The delivery's input files are
+    previous version moves only the delivery. The bucket count is sized from
+    the data (``state_buckets`` of the delivery's bytes for the first version)
+    and recorded per version; when the previous version and the delivery
+    together outgrow it, it doubles, and only that merge shuffles the state.
+    ``buckets`` fixes the count instead. The delivery's input files are
     recorded in a log, so merging the same delivery again changes nothing.
     Returns the current version.
     """
     digest = input_fingerprint(spark, deliveries)
     log_dir = f"{table_dir}/_merged"
     latest = _latest_version(spark, table_dir)
+    incoming_bytes = input_bytes(spark, deliveries)
     if latest is not None:
-        current = spark.table(_state_table(spark, table_dir, latest, buckets))
-        seen = spark.read.parquet(log_dir).where(F.col("digest") == digest).limit(1).count() > 0
-        if seen:
-            return current
-    incoming = current_ratings(deliveries).repartition(buckets, "user_id", "film_id")
+        log = spark.read.parquet(log_dir)
+        if log.where(F.col("digest") == digest).limit(1).count() > 0:
+            return spark.table(_state_table(spark, table_dir, latest, _version_buckets(log, latest)))
+        latest_buckets = _version_buckets(log, latest)
+        current = spark.table(_state_table(spark, table_dir, latest, latest_buckets))
+        state_bytes = folder_bytes(spark, f"{table_dir}/v={latest}")
+        target = buckets or state_buckets(state_bytes + incoming_bytes, latest_buckets)
+    else:
+        target = buckets or state_buckets(incoming_bytes)
+    incoming = current_ratings(deliveries).repartition(target, "user_id", "film_id")
     if latest is None:
         merged = incoming
         version = 1
@@ -388,14 +409,20 @@ def merge_current_ratings(
             (F.coalesce("old_n", F.lit(0)) + F.coalesce("new_n", F.lit(0))).alias("n_deliveries"),
         )
         version = latest + 1
-    name = _state_table(spark, table_dir, version, buckets)
+    name = _state_table(spark, table_dir, version, target)
     merged.select("user_id", "film_id", "rating", "ts", "received_at", "n_deliveries").write.insertInto(
         name, overwrite=True
     )
-    spark.createDataFrame([(digest, version)], "digest string, version int").write.mode("append").parquet(log_dir)
+    spark.createDataFrame(
+        [(digest, version, target)], "digest string, version int, buckets int"
+    ).write.mode("append").parquet(log_dir)
     return spark.table(name)
 
 
+def _version_buckets(log: DataFrame, version: int) -> int:
+    return log.where(F.col("version") == version).agg(F.max("buckets")).first()[0]
+
+
 def rating_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the rating events into the current-rating table and return its current state."""
     src = table_path(tables_dir, "film_ratings")

@@ -19,7 +19,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 # Version of the on-disk layout of job output, checkpoints and state. Bumping it
 # gives every job fresh folders instead of resuming from incompatible ones.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -72,18 +72,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Digest of the files behind a DataFrame: their paths, sizes and modification times."""
+def _input_statuses(spark: SparkSession, df: DataFrame) -> list:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    statuses = []
     for name in sorted(df.inputFiles()):
         hpath = jvm.org.apache.hadoop.fs.Path(name)
-        status = hpath.getFileSystem(conf).getFileStatus(hpath)
-        parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+        statuses.append((name, hpath.getFileSystem(conf).getFileStatus(hpath)))
+    return statuses
+
+
+def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Digest of the files behind a DataFrame: their paths, sizes and modification times."""
+    parts = [f"{name}|{st.getLen()}|{st.getModificationTime()}" for name, st in _input_statuses(spark, df)]
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
 
 
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size in bytes of the files behind a DataFrame."""
+    return sum(st.getLen() for _, st in _input_statuses(spark, df))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path`` (0 when it does not exist)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its input yields fewer partitions than cores.
 

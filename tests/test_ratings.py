@@ -63,6 +63,28 @@ def test_upsert_newest_event_wins_and_rerun_changes_nothing(spark, tmp_path):
     assert got == [(1, 10, 5, 200, 3), (2, 20, 4, 50, 2)]
 
 
+def test_upsert_bucket_count_grows_with_the_state(spark, tmp_path, monkeypatch):
+    assert R.state_buckets(0) == 8
+    assert R.state_buckets(8 * R.STATE_BUCKET_BYTES) == 8
+    assert R.state_buckets(8 * R.STATE_BUCKET_BYTES + 1) == 16
+    assert R.state_buckets(1, at_least=32) == 32
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    d1 = tmp_path / "d1"
+    d2 = tmp_path / "d2"
+    spark.createDataFrame([(u, 1, 4, 10, t) for u in range(50)], RATING_SCHEMA).write.parquet(str(d1))
+    spark.createDataFrame([(u, 1, 2, 20, t) for u in range(25, 75)], RATING_SCHEMA).write.parquet(str(d2))
+    first_bytes = sum(f.stat().st_size for f in d1.glob("*.parquet"))
+    monkeypatch.setattr(R, "STATE_BUCKET_BYTES", -(-first_bytes // 8))
+    table = str(tmp_path / "current")
+    R.merge_current_ratings(spark, spark.read.parquet(str(d1)), table)
+    merged = R.merge_current_ratings(spark, spark.read.parquet(str(d2)), table)
+    log = sorted((r.version, r.buckets) for r in spark.read.parquet(f"{table}/_merged").collect())
+    assert log[0] == (1, 8)
+    assert log[1][0] == 2 and log[1][1] > 8 and log[1][1] & (log[1][1] - 1) == 0
+    got = sorted((r.user_id, r.rating, r.n_deliveries) for r in merged.collect())
+    assert got == [(u, 4, 1) for u in range(25)] + [(u, 2, 2) for u in range(25, 50)] + [(u, 2, 1) for u in range(50, 75)]
+
+
 def test_validation_reasons_on_small_rows(spark, tmp_path):
     # Made-up rating events for the test, invalid on purpose.
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
