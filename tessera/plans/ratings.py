@@ -419,8 +419,15 @@ def merge_current_ratings(
     return spark.table(name)
 
 
+# Bucket count of versions whose merge log predates per-version bucket counts.
+LEGACY_STATE_BUCKETS = 64
+
+
 def _version_buckets(log: DataFrame, version: int) -> int:
-    return log.where(F.col("version") == version).agg(F.max("buckets")).first()[0]
+    if "buckets" not in log.columns:
+        return LEGACY_STATE_BUCKETS
+    found = log.where(F.col("version") == version).agg(F.max("buckets")).first()[0]
+    return found if found is not None else LEGACY_STATE_BUCKETS
 
 
 def rating_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

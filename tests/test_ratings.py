@@ -126,3 +126,19 @@ def test_top_rated_ranks_and_median_estimate(spark, data_dir):
         assert n == len(r.v)
         ranks = [i + 1 for i, x in enumerate(r.v) if x == m]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
+
+
+def test_upsert_continues_a_table_whose_log_has_no_bucket_counts(spark, tmp_path):
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    d1 = tmp_path / "d1"
+    d2 = tmp_path / "d2"
+    spark.createDataFrame([(1, 1, 4, 10, t), (2, 1, 3, 10, t)], RATING_SCHEMA).write.parquet(str(d1))
+    spark.createDataFrame([(1, 1, 5, 20, t)], RATING_SCHEMA).write.parquet(str(d2))
+    table = str(tmp_path / "current")
+    R.merge_current_ratings(spark, spark.read.parquet(str(d1)), table, buckets=R.LEGACY_STATE_BUCKETS)
+    log = spark.read.parquet(f"{table}/_merged").drop("buckets")
+    old_log = str(tmp_path / "old_log")
+    log.write.parquet(old_log)
+    spark.read.parquet(old_log).write.mode("overwrite").parquet(f"{table}/_merged")
+    merged = R.merge_current_ratings(spark, spark.read.parquet(str(d2)), table)
+    assert sorted((r.user_id, r.rating, r.n_deliveries) for r in merged.collect()) == [(1, 5, 2), (2, 3, 1)]
