@@ -39,7 +39,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """Token ids of whole texts: doc_id, n_tokens and ids (little-endian unsigned 32-bit), end id included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, 1):
+        for part in text_slices(batches, 1, 1 << 20):
             ids, sizes = encoder(tokenizer).encode(part.column(1), end_id)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), id_bytes(ids, sizes)], ["doc_id", "n_tokens", "ids"])
 
@@ -52,8 +52,8 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
-        for batch in batches:
-            found = np.bincount(_ids(batch.column(0)))
+        for part in text_slices(batches, 0):
+            found = np.bincount(_ids(part.column(0)))
             if len(found) > len(total):
                 total = np.concatenate((total, np.zeros(len(found) - len(total), dtype=np.int64)))
             total[: len(found)] += found
@@ -79,7 +79,7 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
-def write_token_files(encoded: DataFrame, path: str, docs_per_shard: int = 8192) -> None:
+def write_token_files(encoded: DataFrame, path: str, docs_per_shard: int = 4096) -> None:
     """Write the ids of ``encode_texts`` to ``path`` as token files.
 
     ``encoded`` is read three times, so it should be a written table. Documents
@@ -94,7 +94,7 @@ def write_token_files(encoded: DataFrame, path: str, docs_per_shard: int = 8192)
     borders = np.array(encoded.select(F.percentile_approx("doc_id", steps, 100_000)).first()[0] or [] if steps else [], dtype=np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 2):
             sizes = np.asarray(batch.column(1), dtype=np.int64)
             data, offsets, marks = huffman.encode(_ids(batch.column(2)), sizes, lengths, codes)
             known = np.asarray(batch.column(0).fill_null(-(1 << 63)), dtype=np.int64)

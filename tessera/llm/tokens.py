@@ -56,7 +56,7 @@ def cut_points(data: np.ndarray, begin: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts with a tokenizer file, remembering up to ``keep`` distinct pieces."""
 
-    def __init__(self, path: str, keep: int = 3_000_000):
+    def __init__(self, path: str, keep: int = 2_400_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -135,10 +135,10 @@ class Encoder:
             self.ids = np.concatenate((self.ids, np.zeros(max(len(ids), len(self.ids)), dtype=np.uint32)))
         if total + 1 > len(self.ends):
             self.ends = np.concatenate((self.ends, np.zeros(max(len(starts), len(self.ends)), dtype=np.int64)))
-        if 2 * total > len(self.slots):
+        if 5 * total > 3 * len(self.slots):
             held = self.slots != 0
             old, numbers = self.slots[held], self.piece[held]
-            size = 1 << (4 * total).bit_length()
+            size = max(2 * len(self.slots), 1 << (5 * total // 3).bit_length())
             self.slots, self.piece = np.zeros(size, dtype=np.uint64), np.zeros(size, dtype=np.int32)
             self._store(old, numbers)
         self.ids[used : used + len(ids)] = ids
