@@ -27,19 +27,23 @@ def price(values: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
     return pattern
 
 
-def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def solve(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 2e-3) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (one row each, items per size) and how often to use each, rounded down.
 
     ``sizes`` ascend. The linear program over all patterns is solved by the
     revised simplex method; the knapsack finds the pattern that improves it
-    most, until the bins are proven to be within ``gap`` of the optimum. Rounding
-    down leaves fewer items than patterns can hold, whatever the demand.
+    most, until the bins are within ``gap`` of the items' total size or of the
+    bound that the knapsack's value gives. Rounding down
+    leaves fewer items than the patterns can hold, whatever the demand.
     """
     n = len(sizes)
     basis = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1.0 / np.diag(basis))
     used = inverse @ demand
+    volume = demand @ sizes / capacity
     for _ in range(50 * n):
+        if used.sum() <= (1 + gap) * volume:
+            break
         values = inverse.sum(axis=0)
         pattern = price(values, sizes, capacity)
         if values @ pattern <= 1 + gap:

@@ -28,7 +28,8 @@ from tessera.operators.ranking import rank_rows
 from tessera.runtime import read_table
 
 LENGTH = 2048
-GRAIN = 4
+#: Size classes of pieces; more of them waste less room and make a larger linear program.
+CLASSES = 128
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
@@ -85,9 +86,10 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     at most ``length`` ids. Equal documents are packed like any others.
     """
     spark = pieces.sparkSession
-    rest = pieces.where(F.col("length") < length).select("piece", "length", F.ceil(F.col("length") / GRAIN).alias("class"))
+    grain = max(1, length // CLASSES)
+    rest = pieces.where(F.col("length") < length).select("piece", "length", F.ceil(F.col("length") / grain).alias("class"))
     histogram = {r["class"]: r["n"] for r in rest.groupBy("class").agg(F.count("*").alias("n")).collect()}
-    rows, sequences, placed = slots(histogram, length // GRAIN)
+    rows, sequences, placed = slots(histogram, length // grain)
     classes, before = [], 0
     for size in sorted(histogram):
         classes.append((size, before, placed[size]))
