@@ -76,7 +76,7 @@ def repeated_spans(texts: DataFrame, size: int = WINDOW) -> DataFrame:
             keys = np.concatenate([np.asarray(part.column(i), dtype="<i8") for i in (0, 1)])
             counts = np.array([len(part), int(twice.sum())], dtype="<i8")
             head = b"".join(x.tobytes() for x in (counts, keys, words.first.astype("<i8"), where[twice].astype("<u4")))
-            rows.append((hash(block) % (1 << bits), block, None, None, None, head))
+            rows.append((((block >> 32) * 7919 + block) % (1 << bits), block, None, None, None, head))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 4])],
                 ["bucket", "block", "hashes", "places", "known", "head"],
