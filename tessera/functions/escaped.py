@@ -16,9 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A final backslash that escapes nothing (the line may end in escape pairs before it).
-_LONE_FINAL_BACKSLASH = r"^((?:[^\\]++|\\.)*+)\\\z"
+_LONE_FINAL_BACKSLASH = r"(?s)^((?:[^\\]++|\\.)*+)\\\z"
 # One field and the comma that ends it.
-_FIELD = r"((?:[^,\\]++|\\.)*+),"
+_FIELD = r"(?s)((?:[^,\\]++|\\.)*+),"
 # An escape pair.
 _ESCAPE = r"(?s)\\(.)"
 NULL_MARKER = "\\N"

@@ -100,18 +100,7 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its input yields fewer partitions than cores.
-
-    Text tables that arrive as a few large files scan in a few tasks, leaving
-    per-line parsing on few cores; a round-robin repartition fixes that. A
-    scan that already has enough partitions, as any large input does, is
-    returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table of text lines for per-line parsing, spread over all cores."""
-    return spread(read_table(spark, tables_dir, name))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as Spark writes tables, and not a single file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()

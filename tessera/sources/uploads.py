@@ -131,11 +131,14 @@ def load_uploads(
 
     loaded = status.where(F.col("status") == "loaded").select("upload_path", "table_name")
     staged_rows = escaped_rows(uploads).join(loaded, "upload_path").select("table_name", "line_no", "fields")
-    staged_rows.repartition("table_name").write.mode("overwrite").partitionBy("table_name").parquet(staging_dir)
+    staged_rows.hint("rebalance", "table_name").write.mode("overwrite").partitionBy("table_name").parquet(staging_dir)
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{root}'")
     targets = [(r.table_name, list(r.names)) for r in status.where(F.col("status") == "loaded").select("table_name", "names").collect()]
-    staged = spark.read.parquet(staging_dir)
+    # Header names may differ in case alone, and table names may look like numbers.
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    staged = session.read.schema(staged_rows.schema).parquet(staging_dir)
 
     def load_one(target):
         table, names = target

@@ -2,8 +2,7 @@
 
 Sources are file streams: every Parquet file that lands in a folder is read
 once, and the query's checkpoint remembers which files were processed, so a
-restarted query neither loses nor repeats a file. For the tables folders the
-jobs read, the stream is restricted to one table's file(s) by name.
+restarted query neither loses nor repeats a file.
 
 Sinks written from ``foreachBatch`` are keyed by the micro-batch id and written
 with dynamic partition overwrite: a batch replayed after a failure rewrites
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tessera.runtime import path_exists, table_path
+from tessera.runtime import is_folder, path_exists, table_path
 
 LIVE_INTERVAL = "1 second"
 
@@ -28,8 +27,16 @@ LIVE_INTERVAL = "1 second"
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over the Parquet file(s) of table ``name`` in ``tables_dir``."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """A file stream over table ``name`` in ``tables_dir``.
+
+    A table that is a folder of part files, as Spark writes them, is streamed
+    itself, so files that land there later arrive too. A single file is picked
+    out of its parent folder by name.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return folder_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
     return folder_stream(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
 
 
@@ -103,7 +110,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The batch-keyed table at ``path``; empty with ``schema`` before the first batch."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return spark.read.parquet(path)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
 
 
 def latest_per_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -1,10 +1,9 @@
 """Streaming jobs over rating events in arrival (``received_at``) order.
 
 Redelivered rows are identical in every column, ``received_at`` included, so
-deduplication keys on all columns with a watermark on ``received_at``: Spark
-keeps a row's key in its state store until the watermark passes it, which
-bounds the state while still catching every redelivery (redeliveries arrive
-right after the original). State and progress live in the checkpoint, so a
+deduplication keys on all columns. Files may arrive in any order, so there is no
+watermark, which would drop rows: the state store keeps the key of every event
+counted so far (alerts keep those of late events alone). State and progress live in the checkpoint, so a
 restart neither recounts nor repeats a row.
 """
 
@@ -17,13 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.runtime import job_dir, path_exists, table_path
 from tessera.streaming.common import batch_writer, latest_per_key, read_batches, run, table_stream, with_trigger
 
-DEDUP_WATERMARK = "1 hour"
 LATE_AFTER_SECONDS = 86_400
 RATING_COLUMNS = ("user_id", "film_id", "rating", "ts", "received_at")
 
 
 def _distinct_events(ratings: DataFrame) -> DataFrame:
-    return ratings.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicates(list(RATING_COLUMNS))
+    return ratings.dropDuplicates(list(RATING_COLUMNS))
 
 
 def film_counts_stream(ratings: DataFrame, out_dir: str, live: bool = False) -> StreamingQuery:
