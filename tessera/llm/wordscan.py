@@ -30,7 +30,8 @@ LOWER[0x41:0x5B] += 32
 
 _BYTE_BASE = 0x9E3779B97F4A7C55
 _WORD_BASE = 0xD1342543DE82EF95
-_SEGMENT = 4 << 20
+#: Bytes or words hashed at a time, which bounds the tables of powers.
+_SEGMENT = 1 << 18
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
