@@ -25,9 +25,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Rows that repeat that id are one document, of which any stays. A group of
     null ids alone keeps one row too.
     """
-    groups = Workspace(spark, "groups").save(near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct(), "kept")
-    kept = docs.join(groups, docs["doc_id"].eqNullSafe(groups["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
+    groups = Workspace(spark, "groups").save(near_duplicates(docs).where("doc_id <=> component_id").select(key), "kept")
+    # The same key serves the join and the removal of repeats, so texts move once.
+    kept = docs.select(key, F.struct("*").alias("row")).join(groups, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
