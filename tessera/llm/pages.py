@@ -82,7 +82,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
 
 
 def main_text(page: str) -> str:
-    """The content blocks of a page, one per line; empty if there are none."""
+    """The content blocks of a page, with an empty line between them; empty if there are none."""
     blocks = _blocks(page)
     size: dict[tuple[str, ...], list[int]] = {}
     for path, text in blocks:
@@ -99,7 +99,7 @@ def main_text(page: str) -> str:
         paths.setdefault(path, []).append(value)
     fused = {path: (sum(v) / len(v) + ratio[path[:-1] + ("*",)]) / 2 for path, v in paths.items()}
     least = SHARE * max(fused.values(), default=0)
-    return "\n".join(text for path, text in blocks if fused[path] >= least)
+    return "\n\n".join(text for path, text in blocks if fused[path] >= least)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

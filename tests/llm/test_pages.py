@@ -11,14 +11,14 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 
 
 def test_article_blocks_in_order():
-    assert pages.main_text(PAGE) == "A heading\nFirst, a paragraph of text & more. Still the first.\nSecond one, 1 < 2.\nThird."
+    assert pages.main_text(PAGE) == "A heading\n\nFirst, a paragraph of text & more. Still the first.\n\nSecond one, 1 < 2.\n\nThird."
 
 
 def test_pages_without_named_parts():
     long = "A sentence of the story, with a comma. " * 5
     menu = "".join(f"<div><div><div>Item {i}</div></div></div>" for i in range(9))
     got = pages.main_text(f"<body>{menu}<div><p>{long}<p>{long}</div></body>")
-    assert got == "\n".join([long.strip()] * 2)
+    assert got == "\n\n".join([long.strip()] * 2)
 
 
 def test_odd_rows(spark):
