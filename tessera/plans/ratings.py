@@ -19,7 +19,7 @@ from tessera.operators.aggregates import HLL_LG_K, approx_distinct, histogram, s
 from tessera.operators.joins import flag_missing, join_item_details, lookup_values
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.plans.films import title_map
-from tessera.runtime import folder_bytes, input_bytes, input_fingerprint, job_dir, read_table, table_path
+from tessera.runtime import folder_bytes, job_dir, read_table, source_files, table_path, work_root
 
 RATING_COLUMNS = ("user_id", "film_id", "rating", "ts", "received_at")
 VALIDATION_REASONS = ("null_rating", "bad_rating", "unknown_user", "unknown_film", "repeat", "valid")
@@ -312,18 +312,14 @@ STATE_BUCKET_BYTES = 512 * 1024 * 1024
 STATE_SCHEMA = "user_id BIGINT, film_id BIGINT, rating INT, ts BIGINT, received_at TIMESTAMP, n_deliveries BIGINT"
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
+def _versions(spark: SparkSession, folder: str, complete: bool) -> list[int]:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
-        return None
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
+        return []
+    found = [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v=")]
+    return [int(v.getName()[2:]) for v in found if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
 
 
 def state_buckets(n_bytes: int, at_least: int = MIN_STATE_BUCKETS) -> int:
@@ -334,7 +330,7 @@ def state_buckets(n_bytes: int, at_least: int = MIN_STATE_BUCKETS) -> int:
     return buckets
 
 
-def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int) -> str:
+def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int, new: bool = False) -> str:
     """Catalog name of one state version, registered over its folder if this session lacks it.
 
     Each version is a bucketed table (clustered and sorted by user_id, film_id),
@@ -343,6 +339,8 @@ def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int
     digest = hashlib.sha1(table_dir.encode("utf-8")).hexdigest()[:10]
     name = f"{STATE_DATABASE}.current_ratings_{digest}_v{version}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {STATE_DATABASE} LOCATION '{table_dir}/_catalog'")
+    if new:  # forgets what a stopped merge registered; the files of an external table stay
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({STATE_SCHEMA}) USING parquet "
         f"CLUSTERED BY (user_id, film_id) SORTED BY (user_id, film_id) INTO {buckets} BUCKETS "
@@ -352,84 +350,63 @@ def _state_table(spark: SparkSession, table_dir: str, version: int, buckets: int
 
 
 def merge_current_ratings(
-    spark: SparkSession, deliveries: DataFrame, table_dir: str, buckets: int | None = None
+    spark: SparkSession, ratings: DataFrame, table_dir: str, buckets: int | None = None
 ) -> DataFrame:
-    """Merge a delivery of rating events into the current-rating table at ``table_dir``.
-
-    New pairs are inserted; an existing pair is replaced only by a newer row
-    (greater ts, then received_at, then rating) and its delivery count grows.
-    Each merge writes a new version ``v=N`` of the table, bucketed by
-    (user_id, film_id): the delivery is reduced to one row per pair and
-    hash-partitioned into the same buckets, so the full outer join with the
-    previous version moves only the delivery. The bucket count is sized from
-    the data (``state_buckets`` of the delivery's bytes for the first version)
-    and recorded per version; when the previous version and the delivery
-    together outgrow it, it doubles, and only that merge shuffles the state.
-    ``buckets`` fixes the count instead. The delivery's input files are
-    recorded in a log, so merging the same delivery again changes nothing.
-    Returns the current version.
+    """Bring the current-rating table at ``table_dir`` up to date with ``ratings``.
+
+    ``ratings`` is the whole table of events, as read from its files. Files that
+    arrived since the last merge are merged: new pairs are inserted; an existing
+    pair is replaced only by a newer row (greater ts, then received_at, then
+    rating) and its delivery count grows. Without new files nothing happens. If
+    a merged file has changed or gone, the table is built anew from all files.
+
+    Each merge writes a new version ``v=N``, bucketed by (user_id, film_id): the
+    new events are reduced to one row per pair and hash-partitioned into the
+    same buckets, so the full outer join with the previous version moves only
+    them. The bucket count is sized from the data; when the table outgrows it,
+    it doubles, and only that merge shuffles the state. ``buckets`` fixes the
+    count instead. A version counts once the list of its files, written last,
+    is complete, so a merge that was stopped is simply done again. Earlier
+    versions stay, as readers may still use them. Returns the current version.
     """
-    digest = input_fingerprint(spark, deliveries)
-    log_dir = f"{table_dir}/_merged"
-    latest = _latest_version(spark, table_dir)
-    incoming_bytes = input_bytes(spark, deliveries)
+    work_root(spark)
+    files = source_files(ratings).checkpoint()
+    listed = f"{table_dir}/_files"
+    latest = max(_versions(spark, listed, complete=True), default=None)
+    current, arrived, at_least = None, files, MIN_STATE_BUCKETS
     if latest is not None:
-        log = spark.read.parquet(log_dir)
-        if log.where(F.col("digest") == digest).limit(1).count() > 0:
-            return spark.table(_state_table(spark, table_dir, latest, _version_buckets(log, latest)))
-        latest_buckets = _version_buckets(log, latest)
-        current = spark.table(_state_table(spark, table_dir, latest, latest_buckets))
-        state_bytes = folder_bytes(spark, f"{table_dir}/v={latest}")
-        target = buckets or state_buckets(state_bytes + incoming_bytes, latest_buckets)
-    else:
-        target = buckets or state_buckets(incoming_bytes)
-    incoming = current_ratings(deliveries).repartition(target, "user_id", "film_id")
-    if latest is None:
-        merged = incoming
-        version = 1
-    else:
-        inc = incoming.select(
-            "user_id", "film_id",
-            F.struct("ts", "received_at", "rating").alias("new"),
-            F.col("n_deliveries").alias("new_n"),
-        )
-        old = current.select(
-            "user_id", "film_id",
-            F.struct("ts", "received_at", "rating").alias("old"),
-            F.col("n_deliveries").alias("old_n"),
-        )
-        both = old.join(inc, ["user_id", "film_id"], "full_outer")
-        winner = F.greatest(F.col("old"), F.col("new"))
-        merged = both.select(
+        merged_files = spark.read.parquet(f"{listed}/v={latest}")
+        known = merged_files.first()
+        if known and merged_files.join(files, files.columns, "left_anti").isEmpty():
+            arrived, at_least = files.join(merged_files, "path", "left_anti"), known.buckets
+            current = spark.table(_state_table(spark, table_dir, latest, known.buckets))
+            # The driver plans a scan file by file anyway; naming the new ones spares reading the others.
+            paths = [r.path for r in arrived.select("path").collect()]
+            if not paths:
+                return current
+            ratings = ratings.where(F.col("_metadata.file_path").isin(paths))
+    n_bytes = arrived.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    if current is not None:
+        n_bytes += folder_bytes(spark, f"{table_dir}/v={latest}")
+    target = buckets or state_buckets(n_bytes, at_least)
+    merged = current_ratings(ratings).repartition(target, "user_id", "film_id")
+    if current is not None:
+        event = F.struct("ts", "received_at", "rating")
+        new = merged.select("user_id", "film_id", event.alias("new"), F.col("n_deliveries").alias("new_n"))
+        old = current.select("user_id", "film_id", event.alias("old"), F.col("n_deliveries").alias("old_n"))
+        merged = old.join(new, ["user_id", "film_id"], "full_outer").select(
             "user_id",
             "film_id",
-            winner.getField("rating").alias("rating"),
-            winner.getField("ts").alias("ts"),
-            winner.getField("received_at").alias("received_at"),
+            F.inline(F.array(F.greatest("old", "new"))),
             (F.coalesce("old_n", F.lit(0)) + F.coalesce("new_n", F.lit(0))).alias("n_deliveries"),
         )
-        version = latest + 1
-    name = _state_table(spark, table_dir, version, target)
-    merged.select("user_id", "film_id", "rating", "ts", "received_at", "n_deliveries").write.insertInto(
-        name, overwrite=True
-    )
-    spark.createDataFrame(
-        [(digest, version, target)], "digest string, version int, buckets int"
-    ).write.mode("append").parquet(log_dir)
+    version = max(_versions(spark, table_dir, complete=False), default=0) + 1
+    name = _state_table(spark, table_dir, version, target, new=True)
+    merged.select("user_id", "film_id", "rating", "ts", "received_at", "n_deliveries").write.insertInto(name)
+    files.withColumn("buckets", F.lit(target)).write.parquet(f"{listed}/v={version}")
     return spark.table(name)
 
 
-# Bucket count of versions whose merge log predates per-version bucket counts.
-LEGACY_STATE_BUCKETS = 64
-
-
-def _version_buckets(log: DataFrame, version: int) -> int:
-    if "buckets" not in log.columns:
-        return LEGACY_STATE_BUCKETS
-    found = log.where(F.col("version") == version).agg(F.max("buckets")).first()[0]
-    return found if found is not None else LEGACY_STATE_BUCKETS
-
-
 def rating_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the rating events into the current-rating table and return its current state."""
     src = table_path(tables_dir, "film_ratings")

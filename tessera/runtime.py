@@ -14,12 +14,13 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
 # Version of the on-disk layout of job output, checkpoints and state. Bumping it
 # gives every job fresh folders instead of resuming from incompatible ones.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -72,25 +73,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _input_statuses(spark: SparkSession, df: DataFrame) -> list:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    statuses = []
-    for name in sorted(df.inputFiles()):
-        hpath = jvm.org.apache.hadoop.fs.Path(name)
-        statuses.append((name, hpath.getFileSystem(conf).getFileStatus(hpath)))
-    return statuses
-
-
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Digest of the files behind a DataFrame: their paths, sizes and modification times."""
-    parts = [f"{name}|{st.getLen()}|{st.getModificationTime()}" for name, st in _input_statuses(spark, df)]
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+def source_files(df: DataFrame) -> DataFrame:
+    """The files with rows behind a table as read: their path, bytes and time of last change."""
+    about = {"path": "file_path", "bytes": "file_size", "changed": "file_modification_time"}
+    return df.select(*(F.col(f"_metadata.{field}").alias(name) for name, field in about.items())).distinct()
 
 
-def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size in bytes of the files behind a DataFrame."""
-    return sum(st.getLen() for _, st in _input_statuses(spark, df))
+def input_fingerprint(df: DataFrame) -> str:
+    """Digest of the files behind a table as read, which changes with any of them."""
+    files = source_files(df).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("path", "bytes", "changed")).alias("digest"))
+    return "-".join(map(str, files.first()))
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

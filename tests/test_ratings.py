@@ -1,7 +1,9 @@
 import datetime as dt
+import os
 
 import pytest
 from oracle import assert_matches_sql, rows_of, tables
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_item_details, lookup_values
@@ -47,20 +49,66 @@ def test_strict_lookup_and_detail_join(spark):
         lookup_values(rows, items, "film_id", "title").collect()
 
 
-def test_upsert_newest_event_wins_and_rerun_changes_nothing(spark, tmp_path):
-    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    first = [(1, 10, 3, 100, t), (1, 10, 3, 100, t), (2, 20, 4, 50, t)]
-    late = [(1, 10, 5, 200, t + dt.timedelta(days=3)), (2, 20, 1, 10, t + dt.timedelta(days=5)), (3, 30, None, 1, t)]
-    d1 = tmp_path / "d1"
-    d2 = tmp_path / "d2"
-    spark.createDataFrame(first, RATING_SCHEMA).write.parquet(str(d1))
-    spark.createDataFrame(late, RATING_SCHEMA).write.parquet(str(d2))
-    table = str(tmp_path / "current")
-    R.merge_current_ratings(spark, spark.read.parquet(str(d1)), table)
-    R.merge_current_ratings(spark, spark.read.parquet(str(d2)), table)
-    again = R.merge_current_ratings(spark, spark.read.parquet(str(d2)), table)
-    got = sorted((r.user_id, r.film_id, r.rating, r.ts, r.n_deliveries) for r in again.collect())
-    assert got == [(1, 10, 5, 200, 3), (2, 20, 4, 50, 2)]
+T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def merged(spark, events, table):
+    """The table after a merge, which must always be the newest event of every pair."""
+    ratings = spark.read.schema(RATING_SCHEMA).parquet(str(events))
+    got = R.merge_current_ratings(spark, ratings, str(table))
+    assert sorted(rows_of(got)) == sorted(rows_of(R.current_ratings(ratings).select(got.columns)))
+    return sorted((r.user_id, r.film_id, r.rating, r.ts, r.n_deliveries) for r in got.collect())
+
+
+def add_events(spark, rows, folder):
+    spark.createDataFrame(rows, RATING_SCHEMA).coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def test_upsert_of_added_touched_replaced_and_removed_files(spark, tmp_path):
+    # Made-up events; the second delivery holds a late one and one without a rating.
+    events, table = tmp_path / "events", tmp_path / "current"
+    add_events(spark, [(1, 10, 3, 100, T0), (1, 10, 3, 100, T0), (2, 20, 4, 50, T0)], events)
+    (first,) = events.glob("*.parquet")
+    assert merged(spark, events, table) == [(1, 10, 3, 100, 2), (2, 20, 4, 50, 1)]
+    add_events(spark, [(1, 10, 5, 200, T0), (2, 20, 1, 10, T0), (3, 30, None, 1, T0)], events)
+    both = [(1, 10, 5, 200, 3), (2, 20, 4, 50, 2)]
+    assert merged(spark, events, table) == both
+    versions = len(list(table.glob("v=*")))
+    assert merged(spark, events, table) == both and len(list(table.glob("v=*"))) == versions
+    os.utime(first, (1, 1))
+    assert merged(spark, events, table) == both
+    other = tmp_path / "other"
+    add_events(spark, [(7, 70, 1, 1, T0)], other)
+    first.write_bytes(next(other.glob("*.parquet")).read_bytes())
+    first.with_name(f".{first.name}.crc").unlink()
+    assert merged(spark, events, table) == [(1, 10, 5, 200, 1), (2, 20, 1, 10, 1), (7, 70, 1, 1, 1)]
+    first.unlink()
+    assert merged(spark, events, table) == [(1, 10, 5, 200, 1), (2, 20, 1, 10, 1)]
+
+
+@pytest.mark.parametrize("merges_before", [0, 1])
+@pytest.mark.parametrize("stopped_at", ["insertInto", "parquet"])
+def test_upsert_after_a_stop_at_either_write(spark, tmp_path, monkeypatch, merges_before, stopped_at):
+    events, table = tmp_path / "events", tmp_path / "current"
+    add_events(spark, [(1, 10, 3, 100, T0)], events)
+    if merges_before:
+        merged(spark, events, table)
+        add_events(spark, [(1, 10, 4, 200, T0)], events)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DataFrameWriter, stopped_at, stop)
+        merged(spark, events, table)
+    assert merged(spark, events, table) == ([(1, 10, 4, 200, 2)] if merges_before else [(1, 10, 3, 100, 1)])
+
+
+def test_upsert_of_no_events(spark, tmp_path):
+    add_events(spark, [], tmp_path / "events")
+    assert merged(spark, tmp_path / "events", tmp_path / "current") == []
+    add_events(spark, [(1, 10, 3, 100, T0)], tmp_path / "events")
+    assert merged(spark, tmp_path / "events", tmp_path / "current") == [(1, 10, 3, 100, 1)]
 
 
 def test_upsert_bucket_count_grows_with_the_state(spark, tmp_path, monkeypatch):
@@ -68,21 +116,15 @@ def test_upsert_bucket_count_grows_with_the_state(spark, tmp_path, monkeypatch):
     assert R.state_buckets(8 * R.STATE_BUCKET_BYTES) == 8
     assert R.state_buckets(8 * R.STATE_BUCKET_BYTES + 1) == 16
     assert R.state_buckets(1, at_least=32) == 32
-    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    d1 = tmp_path / "d1"
-    d2 = tmp_path / "d2"
-    spark.createDataFrame([(u, 1, 4, 10, t) for u in range(50)], RATING_SCHEMA).write.parquet(str(d1))
-    spark.createDataFrame([(u, 1, 2, 20, t) for u in range(25, 75)], RATING_SCHEMA).write.parquet(str(d2))
-    first_bytes = sum(f.stat().st_size for f in d1.glob("*.parquet"))
-    monkeypatch.setattr(R, "STATE_BUCKET_BYTES", -(-first_bytes // 8))
-    table = str(tmp_path / "current")
-    R.merge_current_ratings(spark, spark.read.parquet(str(d1)), table)
-    merged = R.merge_current_ratings(spark, spark.read.parquet(str(d2)), table)
-    log = sorted((r.version, r.buckets) for r in spark.read.parquet(f"{table}/_merged").collect())
-    assert log[0] == (1, 8)
-    assert log[1][0] == 2 and log[1][1] > 8 and log[1][1] & (log[1][1] - 1) == 0
-    got = sorted((r.user_id, r.rating, r.n_deliveries) for r in merged.collect())
-    assert got == [(u, 4, 1) for u in range(25)] + [(u, 2, 2) for u in range(25, 50)] + [(u, 2, 1) for u in range(50, 75)]
+    events, table = tmp_path / "events", tmp_path / "current"
+    add_events(spark, [(u, 1, 4, 10, T0) for u in range(50)], events)
+    monkeypatch.setattr(R, "STATE_BUCKET_BYTES", -(-sum(f.stat().st_size for f in events.glob("*.parquet")) // 8))
+    merged(spark, events, table)
+    add_events(spark, [(u, 1, 2, 20, T0) for u in range(25, 75)], events)
+    got = merged(spark, events, table)
+    assert [(u, r, n) for u, _, r, _, n in got] == [(u, 4, 1) for u in range(25)] + [(u, 2, 2) for u in range(25, 50)] + [(u, 2, 1) for u in range(50, 75)]
+    buckets = [spark.read.parquet(f"{table}/_files/v={v}").first().buckets for v in (1, 2)]
+    assert buckets[0] == 8 and buckets[1] in (16, 32, 64, 128)
 
 
 def test_validation_reasons_on_small_rows(spark, tmp_path):
@@ -126,19 +168,3 @@ def test_top_rated_ranks_and_median_estimate(spark, data_dir):
         assert n == len(r.v)
         ranks = [i + 1 for i, x in enumerate(r.v) if x == m]
         assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
-
-
-def test_upsert_continues_a_table_whose_log_has_no_bucket_counts(spark, tmp_path):
-    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    d1 = tmp_path / "d1"
-    d2 = tmp_path / "d2"
-    spark.createDataFrame([(1, 1, 4, 10, t), (2, 1, 3, 10, t)], RATING_SCHEMA).write.parquet(str(d1))
-    spark.createDataFrame([(1, 1, 5, 20, t)], RATING_SCHEMA).write.parquet(str(d2))
-    table = str(tmp_path / "current")
-    R.merge_current_ratings(spark, spark.read.parquet(str(d1)), table, buckets=R.LEGACY_STATE_BUCKETS)
-    log = spark.read.parquet(f"{table}/_merged").drop("buckets")
-    old_log = str(tmp_path / "old_log")
-    log.write.parquet(old_log)
-    spark.read.parquet(old_log).write.mode("overwrite").parquet(f"{table}/_merged")
-    merged = R.merge_current_ratings(spark, spark.read.parquet(str(d2)), table)
-    assert sorted((r.user_id, r.rating, r.n_deliveries) for r in merged.collect()) == [(1, 5, 2), (2, 3, 1)]
