@@ -6,7 +6,7 @@ from oracle import assert_matches_sql, rows_of, tables
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_item_details, lookup_values
+from tessera.operators.joins import flag_missing, join_item_details, lookup_values
 from tessera.plans import ratings as R
 
 RATING_SCHEMA = "user_id bigint, film_id bigint, rating int, ts bigint, received_at timestamp"
@@ -49,6 +49,30 @@ def test_strict_lookup_and_detail_join(spark):
         lookup_values(rows, items, "film_id", "title").collect()
 
 
+def test_missing_keys_are_flagged_and_hot_keys_split(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k bigint")
+    ref = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k bigint")
+    assert sorted(rows_of(flag_missing(rows, ref, "k", "gone")), key=str) == [(1, False), (2, True), (2, True), (None, True)]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # Nine tenths of the rows share one key.
+        hot = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 10 > 0, 7, id) AS k", "id AS v")
+        flagged = flag_missing(hot, spark.range(100).toDF("k"), "k", "gone")
+        assert len(flagged.where("gone").collect()) == 19_990
+        rows = flagged.collect()
+        assert len(rows) == 200_000 and "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
