@@ -17,6 +17,8 @@ TOKEN_PATTERN = r"[^\p{IsWhite_Space}\x{1c}-\x{1f}]+"
 # A literal decimal number: optional sign, digits with an optional point (or a
 # point and digits), optional exponent. ASCII digits only.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# A decimal literal equal to zero; its exponent may exceed what a cast accepts.
+ZERO_PATTERN = r"^[+-]?[0.]+([eE]|\z)"
 # A base-10 integer literal with an optional sign. ASCII digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -65,14 +67,19 @@ def tokens(col: Column, mode: str = "whitespace") -> Column:
     raise ValueError(f"unknown token mode {mode!r}; expected one of {TOKEN_MODES}")
 
 
+def decimal_value(text: Column, sql_type: str) -> Column:
+    """``text`` as a decimal of ``sql_type`` if it is a literal number that fits, else null."""
+    value = F.coalesce(text.try_cast(sql_type), F.when(text.rlike(ZERO_PATTERN), F.lit(0).cast(sql_type)))
+    return F.when(text.rlike(DECIMAL_PATTERN), value)
+
+
 def parse_decimal(col: Column, precision: int = 18, scale: int = 2) -> Column:
     """Trimmed literal decimal rounded half-up to ``scale`` places, else null.
 
     Null when the text is not a literal number or the rounded value does not
     fit DECIMAL(precision, scale).
     """
-    text = strip_whitespace(col)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
+    return decimal_value(strip_whitespace(col), f"decimal({precision},{scale})")
 
 
 def parse_integer(col: Column, sql_type: str = "bigint") -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import TOKEN_MODES, TOKEN_PATTERN, tokens
 from tessera.operators.aggregates import HLL_LG_K, approx_distinct
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.runtime import read_table
+from tessera.runtime import job_dir, read_table, table_path
 
 DEFAULT_NEEDLES = ("a", "b", "the", "Spark")
 
@@ -92,6 +92,29 @@ def max_tokens_by_mode(lines: DataFrame, modes: Sequence[str] = TOKEN_MODES, col
     return lines.agg(F.array(*maxima).alias("m")).select(F.inline("m"))
 
 
+def text_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which documents hold each word, how often, where first, and how telling it is there.
+
+    weight is n * ln(documents / documents with the word). The index is written
+    in order of words, so that looking one up reads only the files around it.
+    """
+    src = table_path(tables_dir, "doc_lines")
+    out = out_dir or job_dir(spark, "text_search_index", src)
+    lines = spark.read.parquet(src)
+    found = lines.select("file_name", "line_no", F.explode(tokens(F.col("line"))).alias("word"))
+    cells = found.groupBy("word", "file_name").agg(F.count("*").alias("n"), F.min("line_no").alias("first_line_no"))
+    cells.write.mode("overwrite").parquet(f"{out}/counts")
+    cells = spark.read.parquet(f"{out}/counts")
+    spread = cells.groupBy(F.col("word").alias("_word")).agg(F.count("*").alias("n_documents"))
+    # A null-safe comparison deals both sides anew, so that Spark can split words that every document holds.
+    joined = cells.join(spread, F.col("word").eqNullSafe(F.col("_word")))
+    total = lines.select(F.count_distinct("file_name")).scalar()
+    weight = (F.col("n") * F.ln(total / F.col("n_documents"))).alias("weight")
+    index = joined.select("word", "file_name", "n", "first_line_no", "n_documents", weight)
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name").write.mode("overwrite").parquet(f"{out}/index")
+    return spark.read.parquet(f"{out}/index")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a tables folder holding doc_lines.parquet
 # --------------------------------------------------------------------------
@@ -224,3 +247,13 @@ SELECT file_name, rank::INTEGER AS rank, word, n FROM (
   FROM (SELECT file_name, unnest(ws) AS word FROM tokenized) GROUP BY file_name, word
 ) WHERE rank <= 5
 """
+
+TEXT_SEARCH_INDEX_SQL = TOKENIZED_DOC_LINES_SQL + """
+, cells AS (
+  SELECT word, file_name, count(*) AS n, min(line_no) AS first_line_no
+  FROM (SELECT file_name, line_no, unnest(ws) AS word FROM tokenized) GROUP BY word, file_name
+)
+SELECT word, file_name, n, first_line_no, count(*) OVER (PARTITION BY word) AS n_documents,
+       n * ln((SELECT count(DISTINCT file_name) FROM doc_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM cells
+"""

@@ -43,6 +43,7 @@ def test_whitespace_tokens_agree_with_python_split(spark, lines):
     "job, sql",
     [
         (X.text_file_report, X.TEXT_FILE_REPORT_SQL),
+        (X.text_search_index, X.TEXT_SEARCH_INDEX_SQL),
         (X.lines_containing_term, X.LINES_CONTAINING_TERM_SQL),
         (X.count_lines_containing, X.COUNT_LINES_CONTAINING_SQL),
         (X.word_count, X.WORD_COUNT_SQL),
