@@ -10,6 +10,7 @@ among them. Memory and broadcasts depend on the benchmark's size alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,10 @@ from tessera.runtime import read_table
 #: Words per cell; two neighbouring cells are one passage, so every run of a cell's length lies in one.
 CELL = 20
 RANK = 256
-#: A telling word is in at most this share of the documents.
+#: A telling word is in at most this share of the documents, or among the rarest of an item.
 COMMON = 0.02
+#: This share of an item's distinct words, and so many at least, are telling however many documents hold them.
+RAREST, MIN_RAREST = 1 / 3, 5
 MIN_COSINE = 0.25
 MIN_SHARED = 3
 MIN_COVERED = 0.7
@@ -66,6 +69,19 @@ def is_leak(item: list[int], telling: np.ndarray, around: list[int]) -> bool:
     )
 
 
+def telling_words(items: list[np.ndarray], counts: np.ndarray, total: float) -> np.ndarray:
+    """Which words of the vocabulary are telling, by the number of documents with each.
+
+    Copies of an item make all its words frequent but keep their order, so its
+    rarest words stay telling even if most documents hold the item.
+    """
+    telling = counts <= max(COMMON * total, 5)
+    for item in items:
+        own = np.unique(item)
+        telling[own[np.argsort(counts[own], kind="stable")][: max(MIN_RAREST, math.ceil(RAREST * len(own)))]] = True
+    return telling
+
+
 class Passages:
     """Turns documents into passages over a vocabulary of word hashes; small enough to send to every task."""
 
@@ -166,11 +182,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     counts = np.zeros(len(vocabulary) + 1)
     for row in docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
         counts[row.word + 1] = row.n
-    weights = np.where(counts[1:] <= max(COMMON * counts[0], 5), np.log((counts[0] + 1) / (counts[1:] + 1)) + 1, 0)
+    numbers = every.numbers(hashes)
+    worded = [numbers[a:b] for a, b in zip(words.first, words.first[1:])]
+    weights = np.where(telling_words(worded, counts[1:], counts[0]), np.log((counts[0] + 1) / (counts[1:] + 1)) + 1, 0)
     passages = Passages(vocabulary, weights)
     space = latent_space(docs, passages, RANK) * weights[:, None]
-    numbers = passages.numbers(hashes)
-    texts = [numbers[a:b].tolist() for a, b in zip(words.first, words.first[1:])]
+    texts = [x.tolist() for x in worded]
     centre = np.array([space[t].sum(axis=0) for t in texts]).reshape(len(texts), space.shape[1])
     centre = (centre / np.maximum(np.linalg.norm(centre, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     space32, ids = space.astype(np.float32), [r.item_id for r in items]

@@ -27,6 +27,18 @@ def test_exact_and_reworded_items_are_found(spark):
     assert len(got - want) <= 1 and len(want - got) <= 2
 
 
+def test_items_in_a_third_of_the_documents_and_of_everyday_words(spark):
+    """Invented texts: one item stands in every third document, one of words that all documents use in a single one."""
+    rng = np.random.default_rng(4)
+    text = lambda n, size: " ".join(f"w{int(i)}" for i in rng.integers(0, size, n))
+    copied, everyday = " ".join(f"item{i}" for i in range(30)), text(40, 60)
+    rows = [(i, f"{text(150, 60)} {text(100, 9000)} {copied if i % 3 == 0 else ''} {everyday if i == 100 else ''} {text(50, 60)}") for i in range(600)]
+    benchmark = spark.createDataFrame([(1, copied), (2, everyday)], "item_id long, text string")
+    out = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    got = {(r.row.doc_id, item) for r in out for item in r["items"]}
+    assert got == {(i, 1) for i in range(0, 600, 3)} | {(100, 2)}
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([(1, "a b c d")], f"{c} long, text string") for c in ("doc_id", "item_id"))
     assert decontaminate.find_leaks(docs, items.limit(0)).collect()[0]["items"] == []
