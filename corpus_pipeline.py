@@ -20,13 +20,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one whose id names the group.
+    """One document of each near-duplicate group: the one with the smallest id, null ids last.
 
-    Rows that repeat that id are one document, of which any stays. A group of
-    null ids alone keeps one row too.
+    Ids may be null or repeated, so rows are told apart by id and text; rows
+    equal in both are one document, of which any stays.
     """
-    key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
-    groups = Workspace(spark, "groups").save(near_duplicates(docs).where("doc_id <=> component_id").select(key), "kept")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")).alias("key")
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    groups = Workspace(spark, "groups").save(found.where("doc_id = component_id").select(F.col("doc_id").alias("key")), "kept")
     # The same key serves the join and the removal of repeats, so texts move once.
     kept = docs.select(key, F.struct("*").alias("row")).join(groups, "key", "left_semi")
     return kept.dropDuplicates(["key"]).select("row.*")

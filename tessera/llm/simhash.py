@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.llm.components import components, forest
 from tessera.llm.vptree import links
@@ -63,13 +64,14 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def add_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and the fingerprint of ``text`` as a long, for every row."""
+    """doc_id, of any type, and the fingerprint of ``text`` as a long, for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, 2 << 20):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(fingerprints(part.column(1), shingle).view(np.int64))], ["doc_id", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    chosen = docs.select("doc_id", "text")
+    return chosen.mapInArrow(run, StructType([chosen.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -123,7 +125,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """doc_id, fp and component_id of every row of ``docs`` (doc_id, text).
 
     Rows belong together if a chain of fingerprints within ``max_bits`` bits
-    links them; component_id is the smallest doc_id among them. Null and empty
+    links them; component_id is the smallest doc_id among them, which may be of
+    any type that has an order. Null and empty
     texts have fingerprint zero and are linked like any others. Null ids never
     name a component unless it has no other.
     """

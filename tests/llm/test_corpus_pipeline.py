@@ -24,3 +24,15 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert kept[5].text == dict(rows)[5] and kept[100].n_chars == len(kept[100].text)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == kept.keys()
+
+
+def test_one_row_of_each_group_whatever_its_ids(spark):
+    """Invented documents: unlike texts with null and with equal ids, and copies of some under the same and other ids."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"word{int(i)}" for i in rng.integers(0, 9000, 300)) for _ in range(12)]
+    rows = [(None, t) for t in texts[:5]] + [(7, t) for t in texts[5:10]] + [(1, texts[10]), (2, texts[11])]
+    rows += [(None, texts[0]), (7, texts[5]), (7, texts[10]), (3, texts[6]), (None, texts[7] + " end"), (9, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted(((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()), key=str)
+    want = [(None, t) for t in (texts[0], *texts[2:5])] + [(9, texts[1]), (3, texts[6]), (1, texts[10]), (2, texts[11])] + [(7, texts[i]) for i in (5, 7, 8, 9)]
+    assert got == sorted(want, key=str)
