@@ -26,7 +26,8 @@ SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-zA-Z][^>]*>|<[!?][^>]*>",
     re.S | re.I,
@@ -64,6 +65,8 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 parts.append(" ")
             continue
         flush()
+        if tag == "head":
+            continue  # its tags are optional, and what may stand in it has no text or is skipped by itself
         if token[2]:
             if any(name == tag for name, _ in stack):
                 while stack.pop()[0] != tag:

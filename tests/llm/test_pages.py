@@ -21,6 +21,13 @@ def test_pages_without_named_parts():
     assert got == "\n\n".join([long.strip()] * 2)
 
 
+def test_head_without_end_tag():
+    want = pages.main_text(PAGE)
+    assert want and pages.main_text(PAGE.replace("</head>", "")) == want
+    assert pages.main_text(PAGE.replace("</head>", "").replace('<body class="has-sidebar">', "")) == want
+    assert pages.main_text(PAGE.replace("</title>", "").replace("<style>p{}</style>", "")) == want
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, 5), (None, None, "", 6), (2, "u", "just text", 7), (3, "u", "<p>open <b", 8), (4, "u", "<p>" + html.escape("x, <y> " * 50_000), 9), (5, "u", "<" * 5000 + '<a b="' * 2000, 1)]
     got = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()}
