@@ -4,8 +4,10 @@ The texts of a page are grouped by their path of block tags from the root. A
 path's ratio is its amount of text and punctuation per block, which is high for
 paragraphs and low for menus. Ratios are smoothed with those of the paths around
 them in the page and fused with that of their parent, so that a heading stays
-with its article, and paths over a share of the best one are kept. Parts that
-name themselves as something else (nav, footer, class="ad") never count.
+with its article, and paths over a share of the best one mark the content. All
+that stands in the same article, or between the marked blocks, belongs to it,
+lists and tables of short entries too. Parts that name themselves as something
+else (nav, footer, class="ad") never count.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm.wordscan import text_slices
 from tessera.runtime import read_table
 
-#: Share of the best path's ratio that a path must reach.
+#: Share of the best path's ratio that marks a path as content.
 SHARE = 0.1
 
 _TOKEN = re.compile(
@@ -43,23 +46,46 @@ _MAIN = frozenset("article content entry main post story text".split())
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
-def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Block texts in page order with their tag paths; parts that are no content are left out."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []
+class Block(NamedTuple):
+    """A text with the tags and the numbers of the elements around it, from the root; ``links`` if all its words are links."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]
+    text: str
+    links: bool
+
+    def article(self) -> int | None:
+        """The outermost article around the block."""
+        return self.elements[self.path.index("article")] if "article" in self.path else None
+
+
+def _blocks(page: str) -> list[Block]:
+    """Blocks in page order; parts that are no content are left out."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, bool, int]] = []
     parts: list[str] = []
+    linked = words = False
+
+    def add(text: str) -> None:
+        nonlocal words
+        parts.append(text)
+        words = words or (not linked and any(map(str.isalnum, html.unescape(text))))
 
     def flush() -> None:
+        nonlocal words
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not (stack and stack[-1][1]):
-            blocks.append((tuple(tag for tag, _ in stack), text))
+            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[2] for x in stack), text, not words))
+        words = False
 
     last = 0
     for token in _TOKEN.finditer(page):
-        parts.append(page[last : token.start()])
+        add(page[last : token.start()])
         last = token.end()
         tag = (token[3] or "").lower()
+        if tag == "a":
+            linked = not token[2]
         if not tag or tag in _INLINE:
             if tag in ("br", "img"):
                 parts.append(" ")
@@ -68,7 +94,7 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag == "head":
             continue  # its tags are optional, and what may stand in it has no text or is skipped by itself
         if token[2]:
-            if any(name == tag for name, _ in stack):
+            if any(x[0] == tag for x in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag not in _VOID:
@@ -76,33 +102,52 @@ def _blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             while stack and (stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"))):
                 stack.pop()
             names = set(re.findall(r"[a-z]+", " ".join(_NAMED.findall(token[4] or "")).lower()))
-            inside = any(name in ("article", "main") for name, _ in stack)
+            inside = any(x[0] in ("article", "main") for x in stack)
             other = tag in _OTHER or (tag == "header" and not inside) or (bool(names & _NAMES) and not names & _MAIN and tag not in ("html", "body", "article", "main"))
-            stack.append((tag, other or bool(stack and stack[-1][1])))
-    parts.append(page[last:])
+            stack.append((tag, other or bool(stack and stack[-1][1]), last))
+    add(page[last:])
     flush()
     return blocks
 
 
+def _content(blocks: list[Block], marked: list[bool]) -> list[bool]:
+    """Which blocks belong to the content that the marked ones are part of.
+
+    Those are all blocks of an article with marked ones. If most marked text is
+    in no article, the smallest element around it counts too, without the links
+    before its first and after its last marked block, which are menus.
+    """
+    articles = {b.article() for b, m in zip(blocks, marked) if m} - {None}
+    kept = [m or b.article() in articles for b, m in zip(blocks, marked)]
+    loose = [i for i, b in enumerate(blocks) if marked[i] and b.article() is None]
+    if 2 * sum(len(blocks[i].text) for i in loose) > sum(len(b.text) for b, m in zip(blocks, marked) if m):
+        low, high = (pick(blocks[i].elements for i in loose) for pick in (min, max))
+        depth = next((d for d, (x, y) in enumerate(zip(low, high)) if x != y), min(len(low), len(high)))
+        for i, b in enumerate(blocks):
+            kept[i] = kept[i] or (b.elements[:depth] == low[:depth] and (not b.links or loose[0] < i < loose[-1]))
+    return kept
+
+
 def main_text(page: str) -> str:
     """The content blocks of a page, with an empty line between them; empty if there are none."""
     blocks = _blocks(page)
     size: dict[tuple[str, ...], list[int]] = {}
-    for path, text in blocks:
+    for path, _, text, _ in blocks:
         for key in {path, path[:-1] + ("*",)}:
             total = size.setdefault(key, [0, 0, 0])
             total[0] += len(text)
             total[1] += sum(map(text.count, ".,;:!?"))
             total[2] += 1
     ratio = {path: chars * (1 + marks / n) / n for path, (chars, marks, n) in size.items()}
-    own = [ratio[path] for path, _ in blocks]
+    own = [ratio[b.path] for b in blocks]
     smooth = [sum(own[max(i - 1, 0) : i + 2]) / len(own[max(i - 1, 0) : i + 2]) for i in range(len(own))]
     paths: dict[tuple[str, ...], list[float]] = {}
-    for (path, _), value in zip(blocks, smooth):
-        paths.setdefault(path, []).append(value)
+    for block, value in zip(blocks, smooth):
+        paths.setdefault(block.path, []).append(value)
     fused = {path: (sum(v) / len(v) + ratio[path[:-1] + ("*",)]) / 2 for path, v in paths.items()}
     least = SHARE * max(fused.values(), default=0)
-    return "\n\n".join(text for path, text in blocks if fused[path] >= least)
+    kept = _content(blocks, [fused[b.path] >= least for b in blocks])
+    return "\n\n".join(b.text for b, k in zip(blocks, kept) if k)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

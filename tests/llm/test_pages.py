@@ -28,6 +28,19 @@ def test_head_without_end_tag():
     assert pages.main_text(PAGE.replace("</title>", "").replace("<style>p{}</style>", "")) == want
 
 
+def test_lists_and_tables_of_an_article_stay():
+    long = ("Some words of a story, told at length, go on and on here. " * 10).strip()
+    items, cells = [f"short entry number {i} of it" for i in range(6)], [f"cell {i}" for i in range(6)]
+    table = "".join(f"<tr><td>{a}<td>{b}</tr>" for a, b in zip(cells[::2], cells[1::2]))
+    body = f"<p>{long}</p><ul>{''.join(f'<li>{x}</li>' for x in items)}</ul><p>{long}</p><table>{table}</table><p>{long}</p>"
+    want = "\n\n".join([long, *items, long, *cells, long])
+    menu = f"<ul>{''.join(f'<li><a href=/{i}>Page {i}</a>' for i in range(15))}</ul>"
+    for page in (f"<body>{menu}<article>{body}</article>{menu}", f"<body>{menu}<div><div>{body}</div></div>{menu}", f"<body>{menu}{body}{menu}"):
+        assert pages.main_text(page) == want
+    refs = "<ul><li><a href=/r>A source</a></ul>"
+    assert pages.main_text(f"<body>{menu}<article>{body}{refs}</article>") == want + "\n\nA source"
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, 5), (None, None, "", 6), (2, "u", "just text", 7), (3, "u", "<p>open <b", 8), (4, "u", "<p>" + html.escape("x, <y> " * 50_000), 9), (5, "u", "<" * 5000 + '<a b="' * 2000, 1)]
     got = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()}
