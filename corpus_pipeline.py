@@ -25,12 +25,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Ids may be null or repeated, so rows are told apart by id and text; rows
     equal in both are one document, of which any stays.
     """
-    key = F.struct(F.isnull("doc_id").alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")).alias("key")
-    found = near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    groups = Workspace(spark, "groups").save(found.where("doc_id = component_id").select(F.col("doc_id").alias("key")), "kept")
-    # The same key serves the join and the removal of repeats, so texts move once.
-    kept = docs.select(key, F.struct("*").alias("row")).join(groups, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    key = [F.isnull("doc_id").alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")]
+    found = near_duplicates(docs.select(F.struct(*key).alias("doc_id"), "text"))
+    groups = Workspace(spark, "groups").save(found.where("doc_id = component_id").select("doc_id.*"), "kept")
+    # The same columns serve the join and the removal of repeats, so texts move once.
+    kept = docs.select(*key, F.struct("*").alias("row")).join(groups, groups.columns, "left_semi")
+    return kept.dropDuplicates(groups.columns).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
