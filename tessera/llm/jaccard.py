@@ -262,11 +262,12 @@ def group_links(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
 
 def similar_groups(sets: DataFrame, space: Workspace, percent: int = PERCENT) -> DataFrame:
     """set_id and root of every set that similar sets link to others; root is the same all over a group."""
-    places = sets.select("set_id", "n", F.size("tokens").alias("repeated"), F.posexplode(F.slice("tokens", 1, F.col("rare").cast("int"))).alias("place", "token"))
-    places = space.save(places.select("set_id", "n", "token", (F.col("repeated") - F.col("place")).alias("left")), "places")
-    # Sets of about equal size that share a rare shingle are compared with one of them, their leader.
+    places = sets.select("set_id", "n", F.size("tokens").alias("repeated"), (F.col("n") - F.size("tokens")).alias("own"), F.posexplode(F.slice("tokens", 1, F.col("rare").cast("int"))).alias("place", "token"))
+    places = space.save(places.select("set_id", "n", "own", "token", (F.col("repeated") - F.col("place")).alias("left")), "places")
+    # Sets of about equal size that share a rare shingle are compared with one of them, their leader:
+    # the one with the fewest shingles of its own, as the original of many changed copies would be.
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).alias("band")
-    leaders = places.groupBy("token", band).agg(F.min("set_id").alias("a"), F.count("*").alias("sets")).where("sets > 1")
+    leaders = places.groupBy("token", band).agg(F.min(F.struct("own", "set_id"))["set_id"].alias("a"), F.count("*").alias("sets")).where("sets > 1")
     led = places.select("token", band, F.col("set_id").alias("b")).join(leaders.select("token", "band", "a"), ["token", "band"]).where("a <> b")
     links = space.save(similar_pairs(led.select("a", "b").distinct(), sets, percent), "led")
     found = components(links, Workspace(space.spark, "leaders"))
