@@ -12,12 +12,10 @@ not splitting, case kept.
 * ``word_totals_stream`` keeps running totals in Spark's state store (a
   streaming aggregation in update mode) and publishes the changed totals of
   each batch as a changelog.
-* ``event_time_stream`` counts words per one-minute window of send time,
-  counting a line only if it arrives at most ten minutes after its window
-  closes. The watermark trails the newest send time by twelve minutes, so a
-  window is emitted (append mode, exactly-once file sink) only when no line
-  that still counts can arrive; Spark's late-row drop then only removes lines
-  that would not count anyway.
+* ``event_time_stream`` counts words per one-minute window of send time, and
+  ``trending_stream`` finds the words that rise from one five-minute window to the
+  next. A line counts only if it arrives at most ten minutes after its window
+  closes; see ``tessera.streaming.windows``.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import space_tokens
 from tessera.operators.ranking import top_k_per_group
-from tessera.runtime import job_dir, path_exists, table_path
+from tessera.runtime import job_dir, table_path
 from tessera.streaming.common import (
     batch_writer,
     latest_per_key,
@@ -38,11 +36,12 @@ from tessera.streaming.common import (
     with_trigger,
     write_batch,
 )
+from tessera.streaming.windows import WindowJob, published_windows, unfinished_windows, window_stream
 
 PREVIEW_SIZE = 10
-WINDOW = "1 minute"
 ALLOWED_LATENESS_MINUTES = 10
-WATERMARK_DELAY = "12 minutes"
+TRENDING_SIZE = 10
+TRENDING_SECONDS = 300
 
 
 def _words(df: DataFrame, *keep: str) -> DataFrame:
@@ -112,43 +111,48 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(changelog, ["word"], ["n"])
 
 
+def _counts(counts: DataFrame) -> DataFrame:
+    return counts.select("window_start", "word", "n")
+
+
+def rising_words(counts: DataFrame, k: int = TRENDING_SIZE) -> DataFrame:
+    """Per window the ``k`` words that rose most over the window before: rank, word, n and n_before."""
+    later = F.timestamp_seconds(F.unix_seconds("window_start") + TRENDING_SECONDS).alias("window_start")
+    before = counts.select(later, "word", F.col("n").alias("n_before"))
+    rose = counts.join(before, ["window_start", "word"], "left").select("window_start", "word", "n", F.coalesce("n_before", F.lit(0)).alias("n_before"))
+    ranked = top_k_per_group(rose.where("n > n_before"), ["window_start"], [F.desc(F.col("n") - F.col("n_before")), F.asc("word")], k)
+    return ranked.select("window_start", F.col("rank").cast("int"), "word", "n", "n_before")
+
+
+MINUTE_COUNTS = WindowJob(60, 60 * (1 + ALLOWED_LATENESS_MINUTES), space_tokens, _counts, "window_start timestamp, word string, n bigint")
+TRENDING = WindowJob(
+    TRENDING_SECONDS,
+    TRENDING_SECONDS + 60 * ALLOWED_LATENESS_MINUTES,
+    lambda line: F.filter(space_tokens(line), lambda word: word != ""),
+    rising_words,
+    "window_start timestamp, rank int, word string, n bigint, n_before bigint",
+    back=TRENDING_SECONDS,
+)
+
+
 def event_time_stream(lines: DataFrame, out_dir: str, live: bool = False) -> StreamingQuery:
     """Counts per one-minute send-time window; lines arriving too late are dropped."""
-    window = F.window("sent_at", WINDOW)
-    deadline = window.getField("end") + F.expr(f"INTERVAL {ALLOWED_LATENESS_MINUTES} MINUTES")
-    counted = (
-        lines.withWatermark("sent_at", WATERMARK_DELAY)
-        .where(F.col("arrived_at") <= deadline)
-        .select("sent_at", F.explode(space_tokens(F.col("line"))).alias("word"))
-    )
-    counts = counted.groupBy(F.window("sent_at", WINDOW).alias("window"), "word").agg(F.count(F.lit(1)).alias("n"))
-    writer = (
-        counts.select(F.col("window.start").alias("window_start"), "word", "n")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/windows")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-    )
-    return with_trigger(writer, live).start()
+    return window_stream(lines, out_dir, MINUTE_COUNTS, live)
 
 
-def closed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Windows emitted so far: those that can no longer change."""
-    if not path_exists(spark, f"{out_dir}/windows/_spark_metadata"):
-        return spark.createDataFrame([], "window_start timestamp, word string, n bigint")
-    return spark.read.parquet(f"{out_dir}/windows")
+def trending_stream(lines: DataFrame, out_dir: str, live: bool = False) -> StreamingQuery:
+    """The words of each five-minute send-time window that rose most over the window before."""
+    return window_stream(lines, out_dir, TRENDING, live)
 
 
-def open_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Windows still held in the aggregation state, read with Spark's state data source."""
-    if not path_exists(spark, f"{out_dir}/checkpoint/state"):
-        return spark.createDataFrame([], "window_start timestamp, word string, n bigint")
-    state = spark.read.format("statestore").load(f"{out_dir}/checkpoint")
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.word").alias("word"),
-        F.col("value.count").cast("bigint").alias("n"),
-    )
+def closed_windows(spark: SparkSession, out_dir: str, job: WindowJob = MINUTE_COUNTS) -> DataFrame:
+    """Windows published so far: those whose deadline has passed."""
+    return published_windows(spark, out_dir, job)
+
+
+def open_windows(spark: SparkSession, out_dir: str, job: WindowJob = MINUTE_COUNTS) -> DataFrame:
+    """Windows that may still change."""
+    return unfinished_windows(spark, out_dir, job)
 
 
 # --------------------------------------------------------------------------
@@ -187,6 +191,12 @@ def stream_event_time_word_count(spark: SparkSession, tables_dir: str) -> DataFr
     return closed_windows(spark, out).unionByName(open_windows(spark, out))
 
 
+def stream_trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stream suddenly talks about: the words that rose most per five minutes of send time."""
+    out = _drained(spark, tables_dir, "stream_trending_words", trending_stream)
+    return closed_windows(spark, out, TRENDING).unionByName(open_windows(spark, out, TRENDING))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over a view ``line_stream``.
 # --------------------------------------------------------------------------
@@ -217,3 +227,17 @@ SELECT window_start, word, count(*)::BIGINT AS n FROM (
   WHERE arrived_at <= date_trunc('minute', sent_at) + INTERVAL 11 MINUTE)
 GROUP BY ALL
 """
+
+STREAM_TRENDING_WORDS_SQL = """
+WITH words AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, sent_at) AS window_start, unnest(string_split(line, ' ')) AS word
+  FROM line_stream WHERE arrived_at <= time_bucket(INTERVAL 5 MINUTE, sent_at) + INTERVAL 15 MINUTE
+), counts AS (SELECT window_start, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL
+), changes AS (
+  SELECT c.*, coalesce(b.n, 0) AS n_before
+  FROM counts c LEFT JOIN counts b ON b.word = c.word AND b.window_start = c.window_start - INTERVAL 5 MINUTE
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n - n_before DESC, word) AS rank FROM changes WHERE n > n_before
+)
+SELECT window_start, rank::INTEGER AS rank, word, n, n_before FROM ranked WHERE rank <= 10
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.plans import purchases as P
-from tessera.streaming import capture, common, purchases, ratings, words
+from tessera.streaming import capture, common, purchases, ratings, windows, words
 
 
 @pytest.mark.parametrize(
@@ -18,6 +18,7 @@ from tessera.streaming import capture, common, purchases, ratings, words
         (words.stream_word_preview, words.STREAM_WORD_PREVIEW_SQL),
         (words.stream_word_totals, words.STREAM_WORD_TOTALS_SQL),
         (words.stream_event_time_word_count, words.STREAM_EVENT_TIME_WORD_COUNT_SQL),
+        (words.stream_trending_words, words.STREAM_TRENDING_WORDS_SQL),
         (capture.stream_line_capture, capture.STREAM_LINE_CAPTURE_SQL),
         (ratings.stream_film_rating_counts, ratings.STREAM_FILM_RATING_COUNTS_SQL),
         (ratings.stream_late_rating_alerts, ratings.STREAM_LATE_RATING_ALERTS_SQL),
@@ -84,6 +85,36 @@ def test_totals_and_event_time_restart(spark, tmp_path):
     assert words.closed_windows(spark, out).count() > 0
 
 
+@pytest.mark.parametrize("order", ["arrived_at", "-unix_micros(arrived_at)", "xxhash64(seq)"], ids=["in order", "newest first", "mixed"])
+def test_windows_do_not_depend_on_the_order_of_files(spark, tmp_path, order):
+    data_dir = tables("sf0.001")
+    src = str(tmp_path / "src")
+    schema = _split(spark, data_dir, "line_stream", [F.expr(order)], 4, src)
+    for name, start, job, sql in [
+        ("counts", words.event_time_stream, words.MINUTE_COUNTS, words.STREAM_EVENT_TIME_WORD_COUNT_SQL),
+        ("trends", words.trending_stream, words.TRENDING, words.STREAM_TRENDING_WORDS_SQL),
+    ]:
+        out = str(tmp_path / name)
+        _run_in_halves(spark, schema, src, out, start, 4)
+        both = words.closed_windows(spark, out, job).unionByName(words.open_windows(spark, out, job))
+        assert_matches_sql(both, data_dir, sql)
+        assert words.closed_windows(spark, out, job).count() > 0
+
+
+def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path, monkeypatch):
+    # Invented lines, one per hour, each landing as a file of its own.
+    landing, out, read = str(tmp_path / "landing"), str(tmp_path / "out"), []
+    original = windows._read_hours
+    monkeypatch.setattr(windows, "_read_hours", lambda spark, path, schema, hours: read.append(len(set(hours))) or original(spark, path, schema, hours))
+    for hour in range(6):
+        at = F.timestamp_seconds(F.lit(1_772_000_000 + 3600 * hour))
+        rows = spark.range(1).select(F.col("id").alias("seq"), at.alias("sent_at"), at.alias("arrived_at"), F.lit("a b").alias("line"))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        _drain(words.event_time_stream(common.folder_stream(spark, landing, rows.schema, "*.parquet"), out))
+    assert len(read) == 6 and max(read) <= 3
+    assert words.closed_windows(spark, out).count() == 10 and words.open_windows(spark, out).count() == 2
+
+
 def test_purchase_stream_restart_counts_each_file_once(spark, tmp_path):
     data_dir = tables("sf0.01")
     src = str(tmp_path / "src")
