@@ -7,7 +7,8 @@ them in the page and fused with that of their parent, so that a heading stays
 with its article, and paths over a share of the best one mark the content. All
 that stands in the same article, or between the marked blocks, belongs to it,
 lists and tables of short entries too. Parts that name themselves as something
-else (nav, footer, class="ad") never count.
+else (nav, footer, class="ad") don't count, unless a part that is only named so
+holds most of the marked text: then the name speaks of the page's layout.
 """
 
 from __future__ import annotations
@@ -37,32 +38,55 @@ _TOKEN = re.compile(
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span strike strong sub sup time tt u var wbr br img".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
-_OTHER = frozenset("nav footer aside form button menu dialog fieldset".split())
+_OTHER = frozenset("nav footer aside button menu dialog".split())
 _NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies copyright disqus footer login masthead menu modal"
     " nav navbar navigation newsletter notice notices popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-_MAIN = frozenset("article content entry main post story text".split())
+#: Names that say what a page has or does, not what an element is: has-sidebar, no-comments.
+_STATES = frozenset("has no with without is not hide show enable disable open close".split())
+#: Share of the marked text that shows a named part to be the content after all. A name that ends
+#: in what it says (post-comments) is surer than one that begins with it (comments-enabled).
+_MOST = {"sure": 0.9, "likely": 0.5}
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
 class Block(NamedTuple):
-    """A text with the tags and the numbers of the elements around it, from the root; ``links`` if all its words are links."""
+    """A text with the tags and the numbers of the elements around it, from the root.
+
+    ``links`` if all its words are links; ``named`` has the elements around it
+    that are no content by their name, with the kind of name.
+    """
 
     path: tuple[str, ...]
     elements: tuple[int, ...]
     text: str
     links: bool
+    named: tuple[tuple[int, str], ...]
 
     def article(self) -> int | None:
         """The outermost article around the block."""
         return self.elements[self.path.index("article")] if "article" in self.path else None
 
 
+def _kind(tag: str, attributes: str) -> str:
+    """Whether an element's name says that it is something else than content: "", "sure" or "likely"."""
+    if tag in ("html", "body", "article", "main"):
+        return ""
+    kind = "likely" if tag in ("form", "fieldset") else ""
+    for name in re.findall(r"[^\s\"']+", " ".join(_NAMED.findall(attributes))):
+        words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+        if words and words[0] not in _STATES:
+            if words[-1] in _NAMES:
+                return "sure"
+            kind = "likely" if words[0] in _NAMES else kind
+    return kind
+
+
 def _blocks(page: str) -> list[Block]:
-    """Blocks in page order; parts that are no content are left out."""
+    """Blocks in page order; parts whose tags mark them as no content are left out."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, bool, int, str]] = []
     parts: list[str] = []
     linked = words = False
 
@@ -76,7 +100,8 @@ def _blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not (stack and stack[-1][1]):
-            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[2] for x in stack), text, not words))
+            named = tuple((x[2], x[3]) for x in stack if x[3])
+            blocks.append(Block(tuple(x[0] for x in stack), tuple(x[2] for x in stack), text, not words, named))
         words = False
 
     last = 0
@@ -101,10 +126,9 @@ def _blocks(page: str) -> list[Block]:
             # A new block ends an open paragraph, and a new item the one before.
             while stack and (stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "dt", "dd", "tr", "td", "th", "option"))):
                 stack.pop()
-            names = set(re.findall(r"[a-z]+", " ".join(_NAMED.findall(token[4] or "")).lower()))
             inside = any(x[0] in ("article", "main") for x in stack)
-            other = tag in _OTHER or (tag == "header" and not inside) or (bool(names & _NAMES) and not names & _MAIN and tag not in ("html", "body", "article", "main"))
-            stack.append((tag, other or bool(stack and stack[-1][1]), last))
+            other = tag in _OTHER or (tag == "header" and not inside)
+            stack.append((tag, other or bool(stack and stack[-1][1]), last, _kind(tag, token[4] or "")))
     add(page[last:])
     flush()
     return blocks
@@ -128,15 +152,14 @@ def _content(blocks: list[Block], marked: list[bool]) -> list[bool]:
     return kept
 
 
-def main_text(page: str) -> str:
-    """The content blocks of a page, with an empty line between them; empty if there are none."""
-    blocks = _blocks(page)
+def _marked(blocks: list[Block]) -> list[bool]:
+    """Which blocks stand on paths with a high ratio of text and punctuation."""
     size: dict[tuple[str, ...], list[int]] = {}
-    for path, _, text, _ in blocks:
-        for key in {path, path[:-1] + ("*",)}:
+    for block in blocks:
+        for key in {block.path, block.path[:-1] + ("*",)}:
             total = size.setdefault(key, [0, 0, 0])
-            total[0] += len(text)
-            total[1] += sum(map(text.count, ".,;:!?"))
+            total[0] += len(block.text)
+            total[1] += sum(map(block.text.count, ".,;:!?"))
             total[2] += 1
     ratio = {path: chars * (1 + marks / n) / n for path, (chars, marks, n) in size.items()}
     own = [ratio[b.path] for b in blocks]
@@ -146,8 +169,26 @@ def main_text(page: str) -> str:
         paths.setdefault(block.path, []).append(value)
     fused = {path: (sum(v) / len(v) + ratio[path[:-1] + ("*",)]) / 2 for path, v in paths.items()}
     least = SHARE * max(fused.values(), default=0)
-    kept = _content(blocks, [fused[b.path] >= least for b in blocks])
-    return "\n\n".join(b.text for b, k in zip(blocks, kept) if k)
+    return [fused[b.path] >= least for b in blocks]
+
+
+def _without_named(blocks: list[Block]) -> list[Block]:
+    """The blocks outside of parts that are named as something else, but for parts that hold most of the marked text."""
+    if not any(b.named for b in blocks):
+        return blocks
+    held: dict[tuple[int, str], int] = {}
+    total = 0
+    for block, marked in zip(blocks, _marked(blocks)):
+        total += marked * len(block.text)
+        for part in block.named:
+            held[part] = held.get(part, 0) + marked * len(block.text)
+    return [b for b in blocks if all(held[part] > _MOST[part[1]] * total for part in b.named)]
+
+
+def main_text(page: str) -> str:
+    """The content blocks of a page, with an empty line between them; empty if there are none."""
+    blocks = _without_named(_blocks(page))
+    return "\n\n".join(b.text for b, kept in zip(blocks, _content(blocks, _marked(blocks))) if kept)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import html
 
+import pytest
+
 from tessera.llm import pages
 
 # Invented pages.
@@ -21,6 +23,26 @@ def test_pages_without_named_parts():
     assert got == "\n\n".join([long.strip()] * 2)
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "container no-sidebar", "sidebar-layout", "comments-enabled", "menu-open site", "withComments", "widget-page"])
+def test_names_of_layouts_keep_the_article(name):
+    want = pages.main_text(PAGE)
+    body = PAGE.index("<article>"), PAGE.index("</article>") + len("</article>")
+    assert pages.main_text(f'{PAGE[:body[0]]}<div class="{name}">{PAGE[slice(*body)]}</div>{PAGE[body[1]:]}') == want
+    assert pages.main_text(f'<form id="page" class="{name}">{PAGE[slice(*body)]}</form>') == want
+
+
+@pytest.mark.parametrize("name", ["content-ad", "post-comments", "entry-footer", "ad", "articleComments", "story_share", "related-posts", "newsletter-signup"])
+def test_other_parts_inside_an_article_go(name):
+    part = f'<div class="{name}"><p>Not a part of the story, but written, as it were, at length.</p></div>'
+    for at in ("</article>", "<p>Second"):
+        assert pages.main_text(PAGE.replace(at, part + at)) == pages.main_text(PAGE)
+
+
+def test_long_comments_go():
+    thread = "".join(f'<div class="comment"><p>I have read it, and {i} times, with joy. Thanks, really!</p></div>' for i in range(9))
+    assert pages.main_text(PAGE.replace("</form>", f'</form><section id="comments">{thread}</section>')) == pages.main_text(PAGE)
+
+
 def test_head_without_end_tag():
     want = pages.main_text(PAGE)
     assert want and pages.main_text(PAGE.replace("</head>", "")) == want
