@@ -61,7 +61,6 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
         self.keep = keep
         self._forget()
