@@ -1,11 +1,12 @@
 """Licence notices in documents: exact phrases, and an exact set-similarity join with templates.
 
-A line of text matches a template if it holds at least ``THRESHOLD`` of the
-template's distinct words. Words are put in order of their frequency over all
-documents, rarest first. A matching line must share one of a template's first
-words in that order (prefix filter), hold enough template words at all (length
-filter), and have enough of them left behind the first shared one (positional
-filter); lines that pass are counted in full, so that no match is lost.
+The blocks of text to join are all runs of words as long as a template, over line
+breaks as well. A block matches if it holds at least ``THRESHOLD`` of the
+template's distinct words, among them those that name the licence, where the
+template does so. Words are put in order of their frequency over all documents,
+rarest first. A matching block must hold one of a template's first words in that
+order (prefix filter); only around these, and only where enough template words lie
+close by (length filter), are blocks counted, all of them, so that no match is lost.
 """
 
 from __future__ import annotations
@@ -25,18 +26,20 @@ from tessera.runtime import read_table
 THRESHOLD = 0.8
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Usual wording of notices.
+#: Usual wording of notices: label, text, and the words in it that name the licence.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc", "Licensed under CC BY 4.0"),
-    ("cc", "Licensed under CC BY-SA 4.0"),
-    ("cc", "Licensed under CC BY-NC 4.0"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc", "Licensed under CC BY 4.0", "cc"),
+    ("cc", "Licensed under CC BY-SA 4.0", "cc"),
+    ("cc", "Licensed under CC BY-NC 4.0", "cc"),
 ]
+#: Weight of a naming word in a block's count, above any number of words.
+_NAMING = 1 << 20
 
 
 def _words(text: str) -> list[str]:
@@ -53,13 +56,30 @@ def _numbers(hashes: np.ndarray, known: np.ndarray, order: np.ndarray) -> np.nda
     return np.where(known[place] == hashes, order[place], -1)
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+def block_counts(place: np.ndarray, word: np.ndarray, weight: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of blocks of ``length`` places, and the weight of the distinct words in each.
+
+    Every count that any block reaches is among them. A word at a place counts for
+    the blocks that begin behind its last occurrence before, so that a block counts it once.
+    """
+    order = np.lexsort((place, word))
+    again = order[1:][word[order[1:]] == word[order[:-1]]]
+    opens = place - length + 1
+    opens[again] = np.maximum(opens[again], place[order[:-1][word[order[1:]] == word[order[:-1]]]] + 1)
+    starts, change = np.concatenate((opens, place + 1)), np.concatenate((weight[word], -weight[word]))
+    order = np.argsort(starts, kind="stable")
+    starts, sums = starts[order], np.cumsum(change[order])
+    last = np.append(starts[1:] != starts[:-1], True)
+    return starts[last], sums[last]
+
+
+def license_notices(docs: DataFrame, templates: list[tuple[str, str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """Licence labels of every row of ``docs`` (doc_id, text); null and empty texts have none.
 
-    score is 1 for a phrase, else the greatest share of a template's words on
-    one line, where that reaches ``threshold``, else 0.
+    score is 1 for a phrase, else the greatest share of a template's words in a
+    block that matches it, else 0. Repeated rows get the same labels each.
     """
-    sets = [set(_words(text)) for _, text in templates]
+    sets = [set(_words(text)) for _, text, _ in templates]
     phrases = [(_words(p), label) for p, label in PHRASES.items()]
     vocabulary = sorted(set().union(*sets, *(p for p, _ in phrases)))
     hashes = _word_hashes(vocabulary)
@@ -77,15 +97,16 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     counts |= {r["word"]: r["n"] for r in docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
     number = {w: i for i, w in enumerate(vocabulary)}
     rank = {i: r for r, i in enumerate(sorted(counts, key=lambda i: (counts[i], vocabulary[i])))}
-    index: dict[int, list[tuple[int, int]]] = {}
-    ordered = [sorted(rank[number[w]] for w in words) for words in sets]
-    needed = [math.ceil(threshold * len(words) - 1e-9) for words in sets]
-    for t, ranks in enumerate(ordered):
-        for place, r in enumerate(ranks[: len(ranks) - needed[t] + 1]):
-            index.setdefault(r, []).append((t, place))
-    rare = np.zeros(len(vocabulary) + 1, dtype=bool)
-    rare[[i for i, r in rank.items() if r in index]] = True
-    to_rank = np.array([rank[i] for i in range(len(vocabulary))])
+    # Of each template: its words' own numbers, which are rare ones, their weights, its length and the words needed.
+    plans = []
+    for words, (_, text, naming) in zip(sets, templates):
+        ranked = sorted(words, key=lambda w: rank[number[w]])
+        needed = math.ceil(threshold * len(words) - 1e-9)
+        own = np.full(len(vocabulary) + 1, -1)
+        own[[number[w] for w in ranked]] = np.arange(len(ranked))
+        weight = np.array([1 + _NAMING * (w in _words(naming)) for w in ranked])
+        plans.append((own, len(ranked) - needed + 1, weight, len(_words(text)), needed, len(_words(naming))))
+    gap = 2 * max(length for *_, length, _, _ in plans)
     wanted = [([number[w] for w in p], label) for p, label in phrases]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,26 +127,22 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
             at = np.sort(np.concatenate(places))
             first, last = np.searchsorted(doc[at], np.arange(n)), np.searchsorted(doc[at], np.arange(n), side="right")
             labels = [set(x) for x in base]
-            # Lines are numbered by the line breaks and texts in front of them.
-            breaks = np.sort(np.concatenate((np.flatnonzero(words.data == 0x0A), words.text_start[1:-1])))
-            line = np.searchsorted(breaks, words.starts, side="right")
+            # Texts are moved apart, so that no block reaches from one into the next.
+            begins = words.first[:-1] + gap * np.arange(n)
             held = np.flatnonzero(found >= 0)
-            chosen = np.unique(line[held[rare[found[held]]]])
-            lows, highs = np.searchsorted(line[held], chosen), np.searchsorted(line[held], chosen, side="right")
-            for low, high in zip(lows.tolist(), highs.tolist()):
-                ranks = np.unique(to_rank[found[held[low:high]]]).tolist()
-                d, seen = int(doc[held[low]]), set()
-                for q, r in enumerate(ranks):
-                    for t, place in index.get(r, ()):
-                        if t in seen:
-                            continue
-                        seen.add(t)
-                        if min(len(ordered[t]) - place, len(ranks) - q) < needed[t]:
-                            continue
-                        share = len(set(ranks).intersection(ordered[t])) / len(ordered[t])
-                        if share >= threshold:
-                            labels[d].add(templates[t][0])
-                            scores[d] = max(scores[d], share)
+            for (label, _, _), (own, prefix, weight, length, needed, naming) in zip(templates, plans):
+                mine = held[own[found[held]] >= 0]
+                word, place = own[found[mine]], mine + gap * doc[mine]
+                rare = place[word < prefix]
+                near = np.searchsorted(rare, place - length, side="right") < np.searchsorted(rare, place + length)
+                near &= np.searchsorted(place, place + length) - np.searchsorted(place, place - length, side="right") >= needed
+                if not near.any():
+                    continue
+                starts, counts = block_counts(place[near], word[near], weight, length)
+                hit = (counts % _NAMING >= needed) & (counts // _NAMING == naming)
+                for d, n_words in zip((np.searchsorted(begins - length, starts[hit], side="right") - 1).tolist(), (counts[hit] % _NAMING).tolist()):
+                    labels[d].add(label)
+                    scores[d] = max(scores[d], n_words / len(weight))
             none = last == first
             start = words.first[:-1]
             edge = lambda i: pa.array((at[np.clip(i, 0, max(len(at) - 1, 0))] if len(at) else np.zeros(n, np.int64)) - start, pa.int64(), mask=none)
