@@ -19,14 +19,28 @@ SHARD_BYTES = 64 << 20
 _HASH_BYTES = 16
 
 
+def number_equal_rows(rows: DataFrame, space: Workspace) -> DataFrame:
+    """Add ``number``, from 0, to rows of equal ``hash``, however many there are.
+
+    They are written in order of hash per partition; the numbers go on from one
+    partition to the next by a table with a row per hash and partition.
+    """
+    placed = rows.sortWithinPartitions("hash").select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
+    placed = space.save(placed, "equal-rows")
+    before = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("hash", "part").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    parts = parts.select("hash", "part", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(parts, ["hash", "part"]).withColumn("number", F.col("place") + F.col("shift")).drop("part", "place", "shift")
+
+
 def assign_shards(sizes: DataFrame, limit: int, space: Workspace) -> DataFrame:
     """Shard of every row of ``sizes`` (hash: 16 bytes, bytes: long), as ``shard`` next to its columns.
 
     Sizes are summed for eight further bits at a time, and the shallowest of
     these depths at which a shard fits is taken. Rows still in oversized shards
     go on to the next byte of the hash. A row that is itself over the limit
-    ends in a shard of its own. Rows with equal hashes get enough pages to fill
-    each by half.
+    ends in a shard of its own. Rows with equal hashes, which are equal rows, are
+    numbered and fill one page after the other.
     """
     parts, rest = [], sizes
     for used in range(_HASH_BYTES):
@@ -40,10 +54,15 @@ def assign_shards(sizes: DataFrame, limit: int, space: Workspace) -> DataFrame:
             if depth == 8:
                 fits = fits | (F.sum("rows").over(group) == 1) | F.lit(used == _HASH_BYTES - 1)
             shards = F.when(fits, bits).otherwise(shards)
-        pages = F.when(F.lit(used == _HASH_BYTES - 1) & (F.col("size") > limit) & (F.col("rows") > 1), F.ceil(2 * F.col("size") / limit)).otherwise(1)
-        directory = space.save(cells.select("cell", shards.alias("shard"), pages.alias("pages")), f"directory-{used}")
-        page = F.when(F.col("pages") > 1, F.concat("shard", F.lit("-"), F.pmod(F.monotonically_increasing_id(), "pages").cast("string"))).otherwise(F.col("shard"))
-        placed = rest.withColumn("cell", cell).join(directory, "cell").withColumn("shard", page).drop("cell", "pages")
+        paged = F.lit(used == _HASH_BYTES - 1) & (F.col("size") > limit) & (F.col("rows") > 1)
+        directory = space.save(cells.select("cell", shards.alias("shard"), paged.alias("paged")), f"directory-{used}")
+        placed = rest.withColumn("cell", cell).join(directory, "cell").drop("cell")
+        if used == _HASH_BYTES - 1:
+            page = F.floor(F.col("number") / F.greatest(F.lit(1), F.floor(limit / F.col("bytes"))))
+            dealt = number_equal_rows(placed.where("paged"), space).withColumn("shard", F.concat("shard", F.lit("-"), page.cast("string")))
+            parts.append(dealt.select(*sizes.columns, "shard"))
+            placed = placed.where("not paged")
+        placed = placed.drop("paged")
         parts.append(placed.where("shard is not null"))
         if directory.where("shard is null").isEmpty():
             break

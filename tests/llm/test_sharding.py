@@ -19,6 +19,14 @@ def test_shards_fit_and_hold_every_row(spark):
     assert not any(i != j and b.startswith(a) for i, a in enumerate(bits) for j, b in enumerate(bits))
 
 
+def test_equal_rows_fill_pages_wherever_they_lie(spark):
+    rows = spark.range(64, numPartitions=64).selectExpr("7L AS doc_id", "repeat('x', 50) AS text")
+    sizes = Counter()
+    for r in sharding.write_shards(rows.union(rows.limit(3)), limit=800).collect():
+        sizes[r.shard] += r.bytes
+    assert sum(sizes.values()) == 67 * 50 and max(sizes.values()) <= 800 and len(sizes) == 5
+
+
 def test_small_and_empty_tables(spark):
     one = sharding.write_shards(spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string"))
     assert {r.shard for r in one.collect()} == {"h-"}
