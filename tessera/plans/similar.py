@@ -63,9 +63,9 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, block_vectors: int = BLOCK_
     return ranked.select("id", F.col("rank").cast("int"), "other", "similarity")
 
 
-def als_similar_films(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def als_similar_films(spark: SparkSession, tables_dir: str, k: int = 10, **settings) -> DataFrame:
     """More like this: the ``k`` films most similar to every film of the saved factor model, with titles."""
-    films = fitted_model(spark, tables_dir).itemFactors.select(F.col("id").cast("long").alias("id"), "features")
+    films = fitted_model(spark, tables_dir, **settings).itemFactors.select(F.col("id").cast("long").alias("id"), "features")
     near = nearest_vectors(films, k).select(F.col("id").alias("film_id"), "rank", F.col("other").alias("similar_film_id"), "similarity")
     titles = title_map(read_table(spark, tables_dir, "films")).select("film_id", "title")
     return join_item_details(near, titles, "similar_film_id", "film_id").select("film_id", "rank", "similar_film_id", "title", "similarity")

@@ -69,8 +69,8 @@ def escaped_rows(uploads: DataFrame) -> DataFrame:
 def upload_status(uploads: DataFrame) -> DataFrame:
     """Per upload: table name, status, column count, data-line count and cleaned names.
 
-    An upload is rejected when its cleaned names repeat or one is empty (or
-    it has no header); among the others sharing a table name the greatest
+    An upload is rejected when its cleaned names repeat or one is empty, when it
+    has no header, or when its file name leaves no table name; among the others sharing a table name the greatest
     upload_path is loaded and the rest are replaced.
     """
     paths = uploads.groupBy("upload_path").agg(F.count_if(F.col("line_no") >= 2).alias("n_rows"))
@@ -87,6 +87,7 @@ def upload_status(uploads: DataFrame) -> DataFrame:
             F.col("names").isNull()
             | (F.size(F.array_distinct("names")) < F.size("names"))
             | F.array_contains("names", "")
+            | (table_name_for(F.col("upload_path")) == "")
         ).alias("rejected"),
     )
     winner = F.max(F.when(~F.col("rejected"), F.col("upload_path"))).over(Window.partitionBy("table_name"))
@@ -120,11 +121,12 @@ def load_uploads(
     shared work folder). Each loaded table is dropped and recreated with one
     STRING column per header name, commented with that name, and its rows are
     overwritten, so loading twice leaves one copy. Rejected uploads load no
-    table. The status is written next to the tables and read back.
+    table. The status is written beside the database folder and read back.
     """
     root = location or f"{work_root(spark)}/warehouse/{database}.db"
-    status_dir = f"{root}/_load_status"
-    staging_dir = f"{root}/_staging"
+    # Beside the tables, not among them, as uploads name tables freely.
+    status_dir = f"{root.rstrip('/')}-load/status"
+    staging_dir = f"{root.rstrip('/')}-load/rows"
     status = upload_status(uploads)
     status.write.mode("overwrite").parquet(status_dir)
     status = spark.read.parquet(status_dir)
@@ -145,7 +147,7 @@ def load_uploads(
         rows = staged.where(F.col("table_name") == table).select(
             *[F.get("fields", i).alias(n, metadata={"comment": n}) for i, n in enumerate(names)]
         )
-        rows.write.mode("overwrite").format("parquet").option("path", f"{root}/{table}").saveAsTable(
+        rows.write.mode("overwrite").format("parquet").option("path", f"{root}/table-{table}").saveAsTable(
             f"{_quote(database)}.{_quote(table)}"
         )
 

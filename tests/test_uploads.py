@@ -67,3 +67,16 @@ def test_load_twice_keeps_one_copy_and_rejects_collisions(spark, tmp_path):
     comments = {c.name: c.description for c in spark.catalog.listColumns("twice.orders_v2")}
     assert comments == {"orderid": "orderid", "unitprice": "unitprice", "shipto": "shipto"}
     assert not spark.catalog.tableExists("twice.bad")
+
+
+def test_no_name_stops_the_other_uploads(spark, tmp_path):
+    # Made-up uploads with names that folders of tables often use for something else.
+    names = ["_staging", "_load_status", "_SUCCESS", "status", "", "...", "select", "1", "Ünï cøde", "x" * 100]
+    rows = [(f"uploads/{i}/{name}.csv", n, line) for i, name in enumerate(names) for n, line in [(1, "a,b"), (2, f"{i},x")]]
+    uploads = spark.createDataFrame(rows, UPLOAD_SCHEMA)
+    for _ in range(2):
+        status = load_uploads(spark, uploads, database="odd_names", location=str(tmp_path / "db")).collect()
+        assert {r.upload_path: r.status for r in status} == {f"uploads/{i}/{name}.csv": "loaded" if name else "rejected" for i, name in enumerate(names)}
+    for r in status:
+        if r.status == "loaded":
+            assert [tuple(x) for x in spark.table(f"odd_names.`{r.table_name}`").collect()] == [(r.upload_path.split("/")[1], "x")]
