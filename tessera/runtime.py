@@ -20,7 +20,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 # Version of the on-disk layout of job output, checkpoints and state. Bumping it
 # gives every job fresh folders instead of resuming from incompatible ones.
-LAYOUT_VERSION = "4"
+LAYOUT_VERSION = "5"
 
 
 def table_path(tables_dir: str, name: str) -> str:

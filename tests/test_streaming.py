@@ -124,6 +124,22 @@ def test_purchase_stream_restart_counts_each_file_once(spark, tmp_path):
     assert_matches_sql(purchases.published_report(spark, out), data_dir, P.PURCHASE_REPORT_SQL)
 
 
+def test_every_batch_publishes_the_report_of_all_files_so_far(spark, tmp_path):
+    # Invented purchases, a file a batch; the top product changes, and a file without purchases comes in between.
+    files = [["ann,pen,1", "bob,pen,2.50", "x"], ["", "no price,pen"], ["ann,cup,3", "cid,cup,1", "ann,cup,-1"], ["bob,art,1"] * 3]
+    landing, out, seen = str(tmp_path / "landing"), str(tmp_path / "out"), []
+    schema = "file_name string, line_no bigint, line string"
+    assert purchases.published_report(spark, out).first().n_purchases == 0
+    for i, lines in enumerate(files):
+        rows = spark.createDataFrame([(f"f{i}", n, line) for n, line in enumerate(lines)], schema)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        seen += [(f"f{i}", n, line) for n, line in enumerate(lines)]
+        _drain(purchases.purchase_report_stream(common.folder_stream(spark, landing, rows.schema, "*.parquet"), out))
+        want = P.summarize_purchases(P.classify_purchase_lines(spark.createDataFrame(seen, schema)))
+        assert purchases.published_report(spark, out).collect() == want.collect()
+    assert spark.read.parquet(f"{out}/reports").count() == len(files)
+
+
 def test_rating_streams_restart(spark, tmp_path):
     data_dir = tables("odd")
     src = str(tmp_path / "src")
