@@ -10,8 +10,10 @@ Layout of a file (integers little-endian)::
 
 Codes are canonical, so their lengths alone define them. Each document begins at
 a byte boundary and can be decoded alone, from any of its checkpoints. Files are
-folders ``shard=N`` in ascending order of document id; each is bounded by the
-number of documents per shard. One byte after the code bytes ends the file.
+folders ``shard=N`` in ascending order of document id, with gaps in their numbers.
+A file is bounded in bytes, whatever the ids: rows with one id may span several
+files, and only a single longer document makes a longer file. One byte after the
+code bytes ends the file.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,10 @@ from tessera.runtime import read_table
 
 MAGIC = b"TSRHUF01"
 END_ID = 1
+#: A file is closed once it holds so many bytes.
+FILE_BYTES = 16 << 20
+#: Beyond so many files a task writes several of them.
+MAX_TASKS = 20_000
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -79,63 +86,83 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
-def write_token_files(encoded: DataFrame, path: str, docs_per_shard: int = 4096) -> None:
+def _token_file(rows: pa.Table, lengths: np.ndarray) -> bytes:
+    """One file of coded documents, in the order given."""
+    code, marks = (b"".join(rows[c].to_pylist()) for c in ("code", "marks"))
+    ends = np.concatenate(([0], np.cumsum(np.asarray(pc.binary_length(rows["code"]), dtype=np.int64))))
+    return b"".join(
+        [
+            MAGIC,
+            np.array([len(rows), len(lengths), len(marks) // 8, len(code)], dtype="<i8").tobytes(),
+            np.asarray(rows["doc_id"].fill_null(0), dtype="<i8").tobytes(),
+            np.asarray(pc.is_null(rows["doc_id"])).astype(np.uint8).tobytes(),
+            np.asarray(rows["n_tokens"], dtype="<i8").tobytes(),
+            ends.astype("<i8").tobytes(),
+            marks,
+            lengths.tobytes(),
+            code,
+        ]
+    )
+
+
+def bounded_groups(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Successive rows in groups of at most ``limit`` bytes; a longer row is a group of its own."""
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(sum(np.asarray(pc.binary_length(batch[c]), dtype=np.int64) for c in ("code", "marks")) + 25)
+        low = 0
+        while low < len(batch):
+            before = ends[low - 1] if low else 0
+            high = int(np.searchsorted(ends, before + limit - size, side="right"))
+            if high <= low and not held:
+                high = low + 1
+            if high > low:
+                held.append(batch.slice(low, high - low))
+                size += int(ends[high - 1] - before)
+                low = high
+            if low < len(batch):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def write_token_files(encoded: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write the ids of ``encode_texts`` to ``path`` as token files.
 
-    ``encoded`` is read three times, so it should be a written table. Documents
-    are coded before they are shuffled, which moves a quarter of the bytes.
-    Rows with a null id come first; rows with equal ids stay together in one
-    file, ordered by their codes.
+    ``encoded`` is read twice, so it should be a written table. Documents are coded
+    before they are sorted, which moves a quarter of the bytes. Rows with a null id
+    come first. Rows with equal ids are ordered by a hash of their codes and then
+    by their place in the table, so that the rows of one id can be sorted by many tasks.
     """
-    lengths = huffman.code_lengths(id_counts(encoded))
+    counts = id_counts(encoded)
+    lengths = huffman.code_lengths(counts)
     codes = huffman.canonical(lengths)[1]
-    shards = -(-encoded.count() // docs_per_shard)
-    steps = [i / shards for i in range(1, shards)]
-    borders = np.array(encoded.select(F.percentile_approx("doc_id", steps, 100_000)).first()[0] or [] if steps else [], dtype=np.int64)
+    tasks = min(MAX_TASKS, int(counts @ lengths[: len(counts)].astype(np.int64)) // 8 // file_bytes + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2):
             sizes = np.asarray(batch.column(1), dtype=np.int64)
             data, offsets, marks = huffman.encode(_ids(batch.column(2)), sizes, lengths, codes)
-            known = np.asarray(batch.column(0).fill_null(-(1 << 63)), dtype=np.int64)
             per_doc = np.concatenate(([0], np.cumsum(-(-sizes // huffman.STRIDE))))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.searchsorted(borders, known, side="left").astype(np.int32)),
-                    batch.column(0),
-                    batch.column(1),
-                    _binary(data, offsets),
-                    _binary(marks.astype("<i8"), per_doc * 8),
-                ],
-                ["shard", "doc_id", "n_tokens", "code", "marks"],
-            )
-
-    def one_file(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("code", "ascending")]).combine_chunks()
-        empty = pc.is_null(table["doc_id"])
-        order = pc.sort_indices(pa.table({"null": pc.invert(empty), "row": pa.array(np.arange(len(table)))}), [("null", "ascending"), ("row", "ascending")])
-        table = table.take(order)
-        code, marks = (b"".join(table[c].to_pylist()) for c in ("code", "marks"))
-        ends = np.concatenate(([0], np.cumsum(np.asarray(pc.binary_length(table["code"]), dtype=np.int64))))
-        body = b"".join(
-            [
-                MAGIC,
-                np.array([len(table), len(lengths), len(marks) // 8, len(code)], dtype="<i8").tobytes(),
-                np.asarray(table["doc_id"].fill_null(0), dtype="<i8").tobytes(),
-                np.asarray(pc.is_null(table["doc_id"])).astype(np.uint8).tobytes(),
-                np.asarray(table["n_tokens"], dtype="<i8").tobytes(),
-                ends.astype("<i8").tobytes(),
-                marks,
-                lengths.tobytes(),
-                code,
-            ]
-        )
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "file": pa.array([body], pa.binary())})
-
-    coded = encoded.mapInArrow(run, "shard int, doc_id long, n_tokens long, code binary, marks binary")
-    files = coded.groupBy("shard").applyInArrow(one_file, "shard int, file binary")
+            columns = [batch.column(0), batch.column(1), _binary(data, offsets), _binary(marks.astype("<i8"), per_doc * 8)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "code", "marks"])
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, rows in enumerate(bounded_groups(batches, file_bytes)):
+            yield pa.RecordBatch.from_arrays([pa.array([first + number]), pa.array([_token_file(rows, lengths)], pa.binary())], ["shard", "file"])
+
+    space = Workspace(encoded.sparkSession, "token-codes")
+    coded = encoded.mapInArrow(code, "doc_id long, n_tokens long, code binary, marks binary")
+    # Written first, as sorting by range reads its input twice.
+    coded = space.save(coded.select("*", F.xxhash64("code").alias("hash"), F.monotonically_increasing_id().alias("place")), "codes")
+    order = [F.asc_nulls_first("doc_id"), F.asc("hash"), F.asc("place")]
+    ranged = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "n_tokens", "code", "marks")
     # Spark's text writer stores a value's bytes as they are, on any file system and with its commit protocol.
-    files.select("shard", F.col("file").cast("string").alias("value")).write.partitionBy("shard").text(path)
+    written = ranged.mapInArrow(files, "shard long, file binary").select("shard", F.col("file").cast("string").alias("value"))
+    written.write.partitionBy("shard").text(path)
+    space.drop("codes")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -158,7 +185,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     n = sizes[part]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(np.full(len(n), shard.as_py(), dtype=np.int32)),
+                            pa.array(np.full(len(n), shard.as_py(), dtype=np.int64)),
                             pa.array(starts[part]),
                             pa.array(np.frombuffer(ids.tobytes(), dtype="<i8")[part], mask=null[part].astype(bool)),
                             pa.array(n),
@@ -168,9 +195,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     )
 
     if not any(True for _ in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path").take(1)):
-        return spark.createDataFrame([], "shard int, offset long, doc_id long, n_tokens long, ids binary")
-    files = spark.read.format("binaryFile").load(path).select(F.col("shard").cast("int"), "content")
-    return files.mapInArrow(run, "shard int, offset long, doc_id long, n_tokens long, ids binary")
+        return spark.createDataFrame([], "shard long, offset long, doc_id long, n_tokens long, ids binary")
+    files = spark.read.format("binaryFile").load(path).select(F.col("shard").cast("long"), "content")
+    return files.mapInArrow(run, "shard long, offset long, doc_id long, n_tokens long, ids binary")
 
 
 def token_file_digest(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def test_codes_round_trip():
 def test_files_hold_every_document_in_order(spark, tmp_path):
     tokenizer = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     encoded = tokenfiles.encode_texts(spark.createDataFrame(ROWS, SCHEMA), tokenizer).cache()
-    tokenfiles.write_token_files(encoded, str(tmp_path / "files"), docs_per_shard=2)
+    tokenfiles.write_token_files(encoded, str(tmp_path / "files"), file_bytes=100)
     got = tokenfiles.read_token_files(spark, str(tmp_path / "files")).orderBy("shard", "offset").collect()
     assert [r.doc_id for r in got] == [None, 1, 2, 3, 5, 7, 7]
     plain = Encoder(tokenizer).tokenizer
@@ -63,6 +64,20 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     assert {(r.doc_id, bytes(r.ids)) for r in got} == want
 
 
+def test_rows_of_one_id_span_files_of_bounded_size(spark, tmp_path):
+    # Invented rows: a third share one id, some of them are equal, and one document is longer than a file.
+    texts = [(5 if i % 3 == 0 else i, f"text {i % 40} " * (i % 7 + 1), "", 0) for i in range(1500)] + [(9, "long word " * 50_000, "", 0)]
+    encoded = tokenfiles.encode_texts(spark.createDataFrame(texts, SCHEMA), os.path.join(TOKENIZERS, "word_bpe_49k.json")).cache()
+    tokenfiles.write_token_files(encoded, str(tmp_path / "files"), file_bytes=4000)
+    rows = tokenfiles.read_token_files(spark, str(tmp_path / "files")).orderBy("shard", "offset").collect()
+    assert [r.doc_id for r in rows] == sorted(i for i, *_ in texts)
+    assert sorted((r.doc_id, bytes(r.ids)) for r in rows) == sorted((r.doc_id, bytes(r.ids)) for r in encoded.collect())
+    assert len({r.shard for r in rows if r.doc_id == 5}) > 2
+    per_file = Counter(r.shard for r in rows)
+    assert max(per_file.values()) <= 4000 // 25
+    assert all(per_file[r.shard] == 1 for r in rows if r.n_tokens > 50_000)
+
+
 def test_digest_over_tables(spark, tmp_path):
     spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     got = tokenfiles.token_file_digest(spark, str(tmp_path)).orderBy("start").collect()
