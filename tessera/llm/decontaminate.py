@@ -33,6 +33,8 @@ MIN_SHARED = 3
 MIN_COVERED = 0.7
 MIN_ANSWER = 0.5
 _CHUNK = 256
+# Sums of so many tasks are added in one task; three levels are enough for two million tasks.
+_FAN_IN, _LEVELS = 128, 3
 
 
 def common_subsequence(a: list[int], b: list[int]) -> list[int]:
@@ -117,6 +119,7 @@ def latent_space(docs: DataFrame, passages: Passages, rank: int) -> np.ndarray:
 
     One pass over the documents sums A'(A R) for a random matrix R, in pieces
     of the vocabulary; the Nystrom formula turns that sum into singular vectors.
+    The tasks' sums are added in levels, so that no task adds more than a few hundred.
     """
     size = len(passages.vocabulary)
     rank = min(rank, size)
@@ -139,17 +142,20 @@ def latent_space(docs: DataFrame, passages: Passages, rank: int) -> np.ndarray:
                 total[word[order[first]]] += np.add.reduceat((image[row] * weight)[order], first, axis=0)
         for low in range(0, size, _CHUNK):
             if total[low : low + _CHUNK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([total[low : low + _CHUNK].tobytes()], pa.binary())], ["low", "part"])
+                yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([total[low : low + _CHUNK].astype(np.float64).tobytes()], pa.binary())], ["low", "part"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, dtype=np.float32).astype(np.float64) for x in table["part"].to_pylist())
-        return pa.table({"low": table["low"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x) for x in table["part"].to_pylist())
+        return pa.table({"low": pa.array([key[0].as_py()]), "task": pa.array([key[1].as_py()]), "part": pa.array([total.tobytes()], pa.binary())})
 
     image = np.zeros((size, rank))
-    sums = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "low long, part binary").groupBy("low").applyInArrow(add, "low long, total binary")
+    parts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "low long, part binary")
+    sums = parts.withColumn("task", F.spark_partition_id().cast("long"))
+    for _ in range(_LEVELS):
+        sums = sums.withColumn("task", F.floor(F.col("task") / _FAN_IN)).groupBy("low", "task").applyInArrow(add, "low long, task long, part binary")
     for row in sums.collect():
-        part = np.frombuffer(row.total).reshape(-1, rank)
-        image[row.low : row.low + len(part)] = part
+        part = np.frombuffer(row.part).reshape(-1, rank)
+        image[row.low : row.low + len(part)] += part
     core = random.T.astype(np.float64) @ image
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > 1e-6 * max(values.max(), 1e-12)
