@@ -37,7 +37,7 @@ from tessera.runtime import read_table
 MAGIC = b"TSRHUF01"
 END_ID = 1
 #: A file is closed once it holds so many bytes.
-FILE_BYTES = 16 << 20
+FILE_BYTES = 8 << 20
 #: Beyond so many files a task writes several of them.
 MAX_TASKS = 20_000
 
