@@ -1,10 +1,12 @@
-"""Toxicity scores from compression: how much a dictionary of toxic strings shortens a text.
-
-The dictionary is learnt from labelled texts. It holds the words, and beginnings
-of words, whose presence makes a text likelier toxic than not. Every window of a
-text is compressed with it and without, and the bytes saved are the window's gain.
-A logistic curve, fitted on training texts that the dictionary did not see, turns
-the gains of a text's windows into a score between 0 and 1.
+"""Toxicity scores from compression: which dictionaries shorten a text, those of toxic or of ordinary texts.
+
+The dictionaries are learnt from labelled texts. Zstandard trains one on the toxic
+texts and one on the ordinary ones; every window of a text is compressed with both,
+and the difference in length says which class it resembles. A third dictionary holds
+the words, and beginnings of words, whose presence makes a text likelier toxic than
+not; the bytes that it saves against none are the window's gain. A logistic curve,
+fitted on training texts that the dictionaries did not see, turns the figures of a
+text's windows into a score between 0 and 1.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ THRESHOLD = 0.3
 #: Ends every window, so that short windows compress at all and matches at their end are found.
 _TAIL = 24
 MAX_DICTIONARY = 1 << 16
+#: Bytes of a trained dictionary, and of the windows that it is trained on.
+TRAINED_BYTES = 1 << 14
+TRAINED_ON = 4 << 20
 #: The dictionary to compare with: it fits no text.
 NO_STRINGS = bytes(16)
 
@@ -59,10 +64,25 @@ def telling_strings(texts: list[str], others: list[str]) -> bytes:
     return "".join(reversed(chosen)).encode()[-MAX_DICTIONARY:] + NO_STRINGS
 
 
-def window_gains(texts: pa.Array, toxic: bytes) -> np.ndarray:
-    """Per text: greatest gain of a window, mean gain, share of windows with a clear gain, number of those."""
+def trained_dictionary(texts: list[str]) -> bytes:
+    """A dictionary that zstandard trains on the windows of ``texts``, the same number of each text.
+
+    Too few texts to train on are themselves the dictionary.
+    """
+    each = max(1, TRAINED_ON // WINDOW // max(1, len(texts)))
+    windows = [text[at : at + WINDOW].encode() for text in texts for at in range(0, min(len(text), each * WINDOW), WINDOW)]
+    try:
+        return zstandard.train_dictionary(TRAINED_BYTES, windows, k=WINDOW, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(windows)[-TRAINED_BYTES:] + NO_STRINGS
+
+
+def window_gains(texts: pa.Array, strings: bytes, toxic: bytes, ordinary: bytes) -> np.ndarray:
+    """Per text: greatest gain of a window by ``strings``, mean gain, share of windows with a clear gain, number of
+    those; mean and greatest number of bytes that ``toxic`` makes a window shorter than ``ordinary``.
+    """
     words = scan(texts, lower=True)
-    out = np.zeros((len(texts), 4))
+    out = np.zeros((len(texts), 6))
     if not len(words.starts):
         return out
     doc = words.doc_of_word()
@@ -79,11 +99,11 @@ def window_gains(texts: pa.Array, toxic: bytes) -> np.ndarray:
     data[step + np.repeat(at[:-1] - before, sizes)] = words.data[step + np.repeat(starts - before, sizes)]
     windows = zstandard.BufferWithSegments(data.tobytes(), np.stack([at[:-1], sizes + _TAIL], axis=1).astype("<u8").tobytes())
     lengths = []
-    for content in (NO_STRINGS, toxic):
+    for content in (NO_STRINGS, strings, ordinary, toxic):
         settings = zstandard.ZstdCompressionParameters.from_level(
             3, min_match=5, strategy=zstandard.STRATEGY_BTLAZY2, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False
         )
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_AUTO)
         packed = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).multi_compress_to_buffer(windows, threads=1)
         lengths.append(np.fromiter(map(len, packed), dtype=np.int64, count=len(heads)))
     gain = np.maximum(lengths[0] - lengths[1], 0)
@@ -92,7 +112,11 @@ def window_gains(texts: pa.Array, toxic: bytes) -> np.ndarray:
     out[:, 3] = np.bincount(doc, weights=gain >= 3, minlength=len(texts))
     out[:, 1] = np.bincount(doc, weights=gain, minlength=len(texts)) / np.maximum(number, 1)
     out[:, 2] = out[:, 3] / np.maximum(number, 1)
-    return np.column_stack([out[:, :3], np.log1p(out[:, 3])])
+    out[:, 3] = np.log1p(out[:, 3])
+    nearer = lengths[2] - lengths[3]
+    out[:, 4] = np.bincount(doc, weights=nearer, minlength=len(texts)) / np.maximum(number, 1)
+    np.maximum.at(out[:, 5], doc, nearer)
+    return out
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -108,12 +132,12 @@ def fit_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(texts: list[str], labels: list[int]) -> tuple[bytes, np.ndarray]:
-    """The dictionary and the curve from labelled texts; any number of either class will do.
+def fit(texts: list[str], labels: list[int]) -> tuple[tuple[bytes, bytes, bytes], np.ndarray]:
+    """The dictionaries and the curve from labelled texts; any number of either class will do.
 
     Near copies would make a text's own words look telling, so of texts that
     share one of their smallest three-word hashes only the first counts for the
-    dictionary.
+    dictionaries.
     """
     texts = [t.lower() for t in texts]
     distinct, seen = [], set()
@@ -124,8 +148,8 @@ def fit(texts: list[str], labels: list[int]) -> tuple[bytes, np.ndarray]:
             distinct.append(i)
         seen |= least
     toxic, ordinary = ([texts[i] for i in distinct if labels[i] == label] for label in (1, 0))
-    dictionary = telling_strings(toxic, ordinary)
-    return dictionary, fit_curve(window_gains(pa.array(texts[1::2], pa.string()), dictionary), np.array(labels[1::2], dtype=float))
+    dictionaries = telling_strings(toxic, ordinary), trained_dictionary(toxic), trained_dictionary(ordinary)
+    return dictionaries, fit_curve(window_gains(pa.array(texts[1::2], pa.string()), *dictionaries), np.array(labels[1::2], dtype=float))
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -137,11 +161,11 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     sample = labelled.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(SAMPLE)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null").select("text", "toxic", "doc_id").toArrow()
     rows = rows.take(np.argsort(np.asarray(rows["doc_id"]), kind="stable"))
-    dictionary, weights = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    dictionaries, weights = fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, 1 << 20):
-            value = window_gains(part.column(1), dictionary) @ weights[:-1] + weights[-1]
+            value = window_gains(part.column(1), *dictionaries) @ weights[:-1] + weights[-1]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(1 / (1 + np.exp(-np.clip(value, -30, 30))))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

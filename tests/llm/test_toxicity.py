@@ -31,3 +31,12 @@ def test_no_labels_and_no_documents(spark):
     docs, labels = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity_scores(docs, labels).count() == 1
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_trained_dictionaries_tell_the_classes_apart():
+    texts, labels = zip(*((text, toxic) for _, text, toxic in corpus(600, 2)))
+    # Made-up phrases that only one class uses; none of the invented insults is in the texts compared.
+    phrases = ["we thank the kind people of the village", "nobody here will ever miss such rotten folk"]
+    dictionaries, _ = toxicity.fit([f"{text} {phrases[toxic]}" for text, toxic in zip(texts, labels)], list(labels))
+    ordinary, toxic = toxicity.window_gains(toxicity.pa.array(phrases), *dictionaries)[:, 4]
+    assert ordinary < 0 < toxic
