@@ -1,12 +1,13 @@
 """Counting, distinct counting, summary statistics and histograms.
 
 Each function returns a lazy DataFrame; statistics that belong to one table are
-computed in one aggregation so the table is scanned once.
+computed in one aggregation so the table is scanned once, except exact distinct counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,19 +96,23 @@ def describe_numeric(df: DataFrame, table_name: str, cols: Sequence[str] | None
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Type, row count and exact distinct count (null counted) of every column."""
-    structs = [
-        F.struct(
+    """Type, row count and exact distinct count (null counted) of every column.
+
+    Every column is an aggregation of its own, which reads that column only: counted
+    together, the distinct values of all columns would have to fit one task.
+    """
+    columns = [
+        df.agg(F.count(F.lit(1)).alias("n_rows"), distinct_with_null(f.name).alias("n_distinct")).select(
+            F.lit(table_name).alias("table_name"),
+            "n_rows",
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).alias("position"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
-            distinct_with_null(f.name).alias("n_distinct"),
+            "n_distinct",
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*structs).alias("s")).select(
-        F.lit(table_name).alias("table_name"), "n_rows", F.inline("s")
-    )
+    return reduce(DataFrame.unionByName, columns)
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

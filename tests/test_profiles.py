@@ -3,7 +3,7 @@ from oracle import assert_matches_sql, rows_of
 from pyspark.sql import functions as F
 
 from tessera.functions.years import release_year
-from tessera.operators.aggregates import histogram, stats_columns
+from tessera.operators.aggregates import histogram, profile_table, stats_columns
 from tessera.plans import films as FL
 from tessera.plans import members as M
 from tessera.plans import profile as PR
@@ -78,3 +78,11 @@ def test_exact_median_matches_brute_force(spark, values):
     n = len(present)
     want = (present[(n - 1) // 2] + present[n // 2]) / 2
     assert got == want
+
+
+def test_distinct_values_are_counted_column_by_column(spark):
+    rows = spark.range(50).selectExpr("id", "id % 7 as few", "if(id % 2 = 0, null, id) as odd")
+    found = profile_table(rows, "numbers")
+    assert {r.column_name: (r.position, r.n_rows, r.n_distinct) for r in found.collect()} == {"id": (1, 50, 50), "few": (2, 50, 7), "odd": (3, 50, 26)}
+    # An Expand copies every row once per column and keeps the values of all columns in each task.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
