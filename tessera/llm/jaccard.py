@@ -2,8 +2,9 @@
 
 The join is exact. It rests on relations between sets, which spare most comparisons:
 
-* A shingle that no other document holds cannot be shared. Counting all shingles
-  first leaves only the documents that have enough repeated ones.
+* Documents with equal sets are compared as one.
+* A shingle that no other set holds cannot be shared. Counting all shingles
+  first leaves only the sets that have enough repeated ones.
 * Two similar sets share one of their rarest shingles. Every such shingle lists its
   sets with their place in it and what is left behind that place. A block of a list
   is skipped where its best place cannot lead to the similarity asked for.
@@ -99,14 +100,22 @@ def least_common(n, percent: int = PERCENT):
     return (percent * n + 99) // 100
 
 
-def repeated_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def needless_copies(rows: DataFrame) -> DataFrame:
+    """Every doc_id of ``rows`` (doc_id, set_id) whose sets all belong to a smaller doc_id too."""
+    first = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    return rows.select("doc_id").distinct().join(first, "doc_id", "left_anti").where("doc_id is not null")
+
+
+def repeated_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, copies: DataFrame | None = None) -> DataFrame:
     """The sets that may be similar to others, by the number of shingles that occur in two texts or more.
 
     Returns set_id, n (shingles), tokens (the repeated ones, rare ones first) and
-    rare, how many of these must be looked up to meet every similar set.
+    rare, how many of these must be looked up to meet every similar set. The texts
+    of ``copies`` (doc_id) are not counted: all their shingles would be repeated ones.
     """
-    texts = docs.select(F.col("text").cast("string").alias("text"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    counted = docs if copies is None else docs.join(copies, "doc_id", "left_anti")
+    texts = counted.select(F.col("text").cast("string").alias("text"))
     bits = max(8, (total // BUCKET_BYTES).bit_length())
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,7 +315,8 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     """
     space = Workspace(docs.sparkSession, "jaccard")
     rows = space.save(add_set_ids(docs, size), "rows")
-    sets = space.save(repeated_sets(docs, size, percent), "sets")
+    copies = space.save(needless_copies(rows), "copies")
+    sets = space.save(repeated_sets(docs, size, percent, copies), "sets")
     groups = space.save(similar_groups(sets, space, percent).where("set_id <> root"), "roots")
     filled = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     roots = filled.join(groups, "set_id", "left").select("set_id", "least", F.coalesce("root", "set_id").alias("root"))

@@ -91,3 +91,14 @@ def test_empty_tables(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     blank = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
     assert sorted(map(tuple, jaccard.similar_documents(blank).collect())) == [(1, 0, 1), (2, 0, 2)]
+
+
+def test_exact_copies_are_counted_once(spark, monkeypatch):
+    found = []
+    search = jaccard.similar_groups
+    monkeypatch.setattr(jaccard, "similar_groups", lambda sets, *more: found.append(sets.count()) or search(sets, *more))
+    texts = [" ".join(f"w{i}-{j}" for j in range(30)) for i in range(4)]
+    docs = spark.createDataFrame([(i, texts[i % 4]) for i in range(20)], "doc_id long, text string")
+    got = jaccard.similar_documents(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(i, i % 4) for i in range(20)]
+    assert found == [0]
