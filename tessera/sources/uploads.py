@@ -7,25 +7,31 @@ backslash-escaped (see ``tessera.functions.escaped``) and fill the header's
 columns by position, all as strings.
 
 ``load_uploads`` turns every accepted upload into its own catalog table named
-after the file. All data lines are parsed in one distributed pass and staged
-clustered and partitioned by table name; then each table is recreated from its
-own staged partition (partition pruning keeps each load to its own rows),
-several tables at a time. Only the list of uploads and their headers, one
-small row per file, reaches the driver.
+after the file. All data lines are parsed in one distributed pass; then one job
+for every number of columns writes the rows of all tables that have so many, each
+table's to a folder of its own. The tables are created over these folders, which
+needs no job, so many small uploads cost little more than a few large ones. Only
+the list of uploads and their headers, one small row per file, reaches the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tessera.functions.escaped import split_escaped
 from tessera.runtime import work_root
 
 DEFAULT_DATABASE = "tmp_sparkdb"
 
+#: Lines of an upload that one task writes, and files that a task writes one after the other.
+PART_LINES = 1_000_000
+TASK_FILES = 8
+
 
 def clean_name(raw) -> F.Column:
     """A header name without double quotes and U+0020 spaces."""
@@ -119,38 +125,52 @@ def load_uploads(
 
     The database is created if missing (at ``location``, by default under the
     shared work folder). Each loaded table is dropped and recreated with one
-    STRING column per header name, commented with that name, and its rows are
-    overwritten, so loading twice leaves one copy. Rejected uploads load no
-    table. The status is written beside the database folder and read back.
+    STRING column per header name, commented with that name, over the rows that
+    this run wrote, so loading twice leaves one copy in it. Rejected uploads load
+    no table. The status is written beside the database folder and read back.
     """
     root = location or f"{work_root(spark)}/warehouse/{database}.db"
     # Beside the tables, not among them, as uploads name tables freely.
     status_dir = f"{root.rstrip('/')}-load/status"
     staging_dir = f"{root.rstrip('/')}-load/rows"
+    # A new folder for each run: tables that are not loaded again keep their rows.
+    tables_dir = f"{root.rstrip('/')}-load/tables-{uuid.uuid4().hex}"
     status = upload_status(uploads)
     status.write.mode("overwrite").parquet(status_dir)
     status = spark.read.parquet(status_dir)
 
-    loaded = status.where(F.col("status") == "loaded").select("upload_path", "table_name")
-    staged_rows = escaped_rows(uploads).join(loaded, "upload_path").select("table_name", "line_no", "fields")
-    staged_rows.hint("rebalance", "table_name").write.mode("overwrite").partitionBy("table_name").parquet(staging_dir)
-
+    part = F.floor(F.col("line_no") / PART_LINES).alias("part")
+    loaded = status.where(F.col("status") == "loaded").select("upload_path", "table_name", "n_columns")
+    staged_rows = escaped_rows(uploads).join(loaded, "upload_path").select("table_name", part, "fields", "n_columns")
+    staged_rows.write.mode("overwrite").partitionBy("n_columns").parquet(staging_dir)
+    staged = spark.read.schema(staged_rows.schema).parquet(staging_dir)
+
+    def write_rows(job):
+        width, files = job
+        # ORC columns that are all named _col and a number are read by position, so one job can write
+        # tables of different column names. The zeros keep them apart from such names in a header.
+        fields = [F.get("fields", i).alias(f"_col{i:012}") for i in range(width)]
+        rows = staged.where(F.col("n_columns") == width).repartition(-(-files // TASK_FILES), "table_name", "part")
+        rows.select("table_name", *fields).write.partitionBy("table_name").orc(f"{tables_dir}/{width}")
+
+    parts = F.sum(1 + F.floor(F.col("n_rows") / PART_LINES))
+    widths = status.where(F.col("status") == "loaded").groupBy("n_columns").agg(parts).collect()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{root}'")
     targets = [(r.table_name, list(r.names)) for r in status.where(F.col("status") == "loaded").select("table_name", "names").collect()]
-    # Header names may differ in case alone, and table names may look like numbers.
+    # Header names may differ in case alone.
     session = spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
-    staged = session.read.schema(staged_rows.schema).parquet(staging_dir)
 
-    def load_one(target):
+    def create(target):
         table, names = target
-        rows = staged.where(F.col("table_name") == table).select(
-            *[F.get("fields", i).alias(n, metadata={"comment": n}) for i, n in enumerate(names)]
-        )
-        rows.write.mode("overwrite").format("parquet").option("path", f"{root}/table-{table}").saveAsTable(
-            f"{_quote(database)}.{_quote(table)}"
-        )
+        columns = StructType()
+        for name in names:
+            columns.add(name, StringType(), metadata={"comment": name})
+        full_name = f"{_quote(database)}.{_quote(table)}"
+        session.sql(f"DROP TABLE IF EXISTS {full_name}")
+        session.catalog.createTable(full_name, f"{tables_dir}/{len(names)}/table_name={table}", "orc", columns)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(load_one, targets))
+        list(pool.map(write_rows, widths))
+        list(pool.map(create, targets))
     return status.select("upload_path", "table_name", "status", "n_columns", "n_rows")

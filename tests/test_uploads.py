@@ -80,3 +80,27 @@ def test_no_name_stops_the_other_uploads(spark, tmp_path):
     for r in status:
         if r.status == "loaded":
             assert [tuple(x) for x in spark.table(f"odd_names.`{r.table_name}`").collect()] == [(r.upload_path.split("/")[1], "x")]
+
+
+def test_jobs_do_not_grow_with_the_number_of_uploads(spark, tmp_path):
+    # Made-up uploads for the test: names in any order and case, one file without rows, one row too long.
+    def load(n, name):
+        rows = [(f"u/{name}{i}.csv", k, line) for i in range(n) for k, line in [(1, f"_col1,_col0,A{i},a{i}"), (2, rf"{i},x,\N,,5"), (3, "y")]]
+        uploads = spark.createDataFrame([*rows, (f"u/{name}none.csv", 1, "p,q")], UPLOAD_SCHEMA)
+        jobs = spark.sparkContext._jsc.sc().dagScheduler().nextJobId
+        before = jobs()
+        load_uploads(spark, uploads, database="many", location=str(tmp_path / "db"))
+        return jobs() - before
+
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        few, many = load(2, "a"), load(20, "b")
+        for name in ("a0", "a1", "b0", "b19"):
+            table = spark.table(f"many.{name}")
+            assert table.columns == ["_col1", "_col0", f"A{name[1:]}", f"a{name[1:]}"]
+            assert sorted(rows_of(table), key=str) == [(name[1:], "x", None, ""), ("y", None, None, None)]
+            assert rows_of(table.where("_col0 = 'x'").select("_col1")) == [(name[1:],)]
+        assert spark.table("many.anone").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    assert many <= few + 5
