@@ -21,6 +21,11 @@ from tessera.plans.recommend import dot, fitted_model
 from tessera.runtime import read_table
 
 BLOCK_VECTORS = 2048
+#: Every vector is sent to every block. So more vectors make larger blocks, not more than these, until a block holds LARGEST_BLOCK.
+FEW_BLOCKS = 8
+LARGEST_BLOCK = 100_000
+#: Similarities that a task holds at a time.
+HELD = 4_000_000
 #: Decimal places of a similarity; beyond them only the order of summation differs.
 PLACES = 12
 
@@ -31,7 +36,8 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, block_vectors: int = BLOCK_
     Returns id, rank, other and similarity; ties go to the smaller id. A vector of
     zeros has similarity 0 to all.
     """
-    blocks = max(1, -(-vectors.count() // block_vectors))
+    n = vectors.count()
+    blocks = max(1, min(-(-n // block_vectors), FEW_BLOCKS), -(-n // LARGEST_BLOCK))
     numbered = vectors.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
     packed = numbered.groupBy("block").agg(F.collect_list(F.struct("id", "features")).alias("rows"))
     one = packed.select(F.col("block").alias("x"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("y"), F.col("rows").alias("mine"))
@@ -42,19 +48,29 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, block_vectors: int = BLOCK_
         sizes = np.linalg.norm(values, axis=1, keepdims=True)
         return np.array([r["id"] for r in rows]), values / np.where(sizes == 0, 1, sizes)
 
+    def nearest(a: np.ndarray, left: np.ndarray, b: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+        near = np.round(left @ right.T, PLACES)
+        near[a[:, None] == b[None, :]] = -np.inf
+        last = max(0, len(b) - k)
+        row, column = np.nonzero(near >= np.partition(near, last, axis=1)[:, [last]])
+        value = near[row, column]
+        order = np.lexsort((-value, row))  # equal ones stay in order of their ids
+        row, column, value = row[order], column[order], value[order]
+        best = (np.arange(len(row)) - np.searchsorted(row, row) < k) & np.isfinite(value)
+        return pd.DataFrame({"id": a[row[best]], "other": b[column[best]], "near": value[best]})
+
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for mine, others in zip(frame["mine"], frame["others"]):
                 (a, left), (b, right) = matrix(mine), matrix(others)
                 by_id = np.argsort(b)
                 b, right = b[by_id], right[by_id]
-                near = np.round(left @ right.T, PLACES)
-                near[a[:, None] == b[None, :]] = -np.inf
-                best = np.argsort(-near, axis=1, kind="stable")[:, :k]
-                found = pd.DataFrame({"id": np.repeat(a, best.shape[1]), "other": b[best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()})
-                yield found[np.isfinite(found["near"])][["id", "other"]]
+                step = max(1, HELD // len(b))
+                for start in range(0, len(a), step):
+                    yield nearest(a[start : start + step], left[start : start + step], b, right)
 
-    candidates = meeting.repartition(max(1, min(blocks * blocks, 4096))).mapInPandas(search, "id long, other long")
+    candidates = meeting.repartition(max(1, min(blocks * blocks, 4096))).mapInPandas(search, "id long, other long, near double")
+    candidates = top_k_per_group(candidates, ["id"], [F.desc("near"), F.asc("other")], k).select("id", "other")
     size = lambda c: F.sqrt(dot(F.col(c), F.col(c)))
     known = vectors.select("id", F.col("features").alias("f"), size("features").alias("size"))
     scored = candidates.join(known, "id").join(known.select(F.col("id").alias("other"), F.col("f").alias("g"), F.col("size").alias("other_size")), "other")

@@ -29,6 +29,17 @@ def test_blocks_equal_all_pairs(spark):
         check(map(tuple, similar.nearest_vectors(table, 5, block).collect()), vectors, 5)
 
 
+def test_more_vectors_do_not_make_more_copies(spark, monkeypatch):
+    """Invented vectors. Every vector is sent once to each block, so a task for each pair of blocks counts the copies."""
+    table = spark.range(600).selectExpr("id", "array(float(id % 7), float(id % 11), 1f) features")
+    dealt, deal = [], type(table).repartition
+    monkeypatch.setattr(type(table), "repartition", lambda frame, n, *by: dealt.append(n) or deal(frame, n, *by))
+    monkeypatch.setattr(similar, "HELD", 1000)
+    found = similar.nearest_vectors(table, 3, 10).collect()
+    assert dealt == [similar.FEW_BLOCKS**2]
+    check(map(tuple, found), {r.id: np.array(r.features) for r in table.collect()}, 3)
+
+
 def test_few_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0])], "id long, features array<float>")
     assert similar.nearest_vectors(table).count() == 0
