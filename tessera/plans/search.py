@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tessera.functions.text import tokens
 from tessera.operators.ranking import top_k_per_group
 from tessera.plans.text import text_search_index
-from tessera.runtime import input_fingerprint, job_dir, path_exists, read_table, table_path
+from tessera.runtime import input_fingerprint, job_dir, path_exists, table_path
 
 SEARCHES = ("Spark query", "data table", "run job task")
 
 
 def stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word index over ``doc_lines``: read if one was written for the same files, else built."""
-    where = f"{job_dir(spark, 'text_search', table_path(tables_dir, 'doc_lines'))}/{input_fingerprint(read_table(spark, tables_dir, 'doc_lines'))}"
+    src = table_path(tables_dir, "doc_lines")
+    where = f"{job_dir(spark, 'text_search', src)}/{input_fingerprint(spark, src)}"
     if not path_exists(spark, f"{where}/index/_SUCCESS"):
         text_search_index(spark, tables_dir, where)
     return spark.read.parquet(f"{where}/index")
