viewer_sessions: settle whole sessions per day, stitch only at midnight

Symptom: The job shuffled 413 MB over 3.4 million ratings (0.05 GB) and read every rating twice.
Evidence: The plan had eight shuffles. Ratings were dealt out once to find repeated deliveries, again to find sessions, again to join them with their sessions, and twice more to count films.
Fix: Ratings are dealt out once, by viewer and day. Repeats, sessions and films are found there by sorting. Only sessions within the gap of midnight go on to be joined per viewer, one short row for each part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 399 s, shuffle 4.50 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.46 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 2611 -> 1321 s, shuffle 27.61 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.78 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1040 -> 419 MB; with hot keys, at 1 GB of input CPU 575 -> 404 s, shuffle 4.04 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.45 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -1,16 +1,19 @@
 """Sittings of viewers: their ratings grouped where less than half an hour lies between.
 
-One viewer may hold a tenth of all ratings. Sessions are therefore first cut per
-viewer and day; only these short rows, a few per viewer and day, are then put in
-one order per viewer, to join sessions that run over midnight.
+One viewer may hold a tenth of all ratings. Sessions are therefore cut per viewer
+and day, where most of them are complete. Only those that come close to midnight
+are then put in one order per viewer, a short row each, to join what runs over it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import read_table
+from tessera.runtime import read_table, work_root
 
 GAP_SECONDS = 1800
 DAY_SECONDS = 86_400
@@ -28,19 +31,40 @@ def sessions(ratings: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """One row per viewer and session: its first and last second, ratings and distinct films.
 
     Rows equal in every column are one rating delivered again. The order and time
-    of arrival don't matter.
+    of arrival don't matter. Ratings without a viewer or a time are left out.
     """
-    events = ratings.dropDuplicates().select("user_id", "film_id", "ts", F.floor(F.col("ts") / DAY_SECONDS).alias("day"))
-    seconds = events.select("user_id", "day", "ts").distinct()
-    in_day = with_session_start(seconds, ["user_id", "day"], "ts", "ts", gap).withColumnRenamed("session_start", "part_start")
-    parts = in_day.groupBy("user_id", "day", "part_start").agg(F.max("ts").alias("part_end"))
-    whole = with_session_start(parts, ["user_id"], "part_start", "part_end", gap)
-    # A day has few parts, so each event finds its own among them by day and time.
-    spans = whole.select("user_id", "day", "part_start", "part_end", "session_start")
-    placed = events.join(spans, ["user_id", "day"]).where(F.col("ts").between(F.col("part_start"), F.col("part_end")))
-    return placed.groupBy("user_id", "session_start").agg(
+    day = ["user_id", "midnight"]
+    timed = ratings.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    by_day = timed.withColumn("midnight", F.col("ts") - F.pmod("ts", F.lit(DAY_SECONDS)))
+    # In this order a repeated delivery follows its first copy; the windows below use the same shuffle.
+    columns = ["ts", *(c for c in ratings.columns if c not in ("user_id", "ts"))]
+    order = Window.partitionBy(*day).orderBy(*columns)
+    again = reduce(and_, (F.col(c).eqNullSafe(F.lag(c).over(order)) for c in columns))
+    events = by_day.withColumn("again", again).where("NOT again").select(*day, "film_id", "ts")
+    in_day = with_session_start(events, day, "ts", "ts", gap).withColumnRenamed("session_start", "part_start")
+
+    # All rows of a part are in one place and, sorted by film, counted as they pass.
+    part = Window.partitionBy(*day, "part_start")
+    by_film = part.orderBy("film_id")
+    new_film = F.col("film_id").isNotNull() & ~F.col("film_id").eqNullSafe(F.lag("film_id").over(by_film))
+    marked = in_day.withColumns({"first": F.row_number().over(by_film) == 1, "new_film": new_film.cast("long")})
+    counted = marked.withColumns({
+        "part_end": F.max("ts").over(part), "n_ratings": F.count("*").over(part), "n_films": F.sum("new_film").over(part)
+    })
+    # A part that keeps the gap from both midnights is a whole session, and one row has all its figures.
+    whole = (F.col("part_start") - F.col("midnight") >= gap) & (F.col("midnight") + DAY_SECONDS - F.col("part_end") >= gap)
+    work_root(ratings.sparkSession)
+    kept = counted.withColumn("whole", whole).where("first OR NOT whole").drop("midnight", "new_film").checkpoint()
+
+    parts = kept.where("first AND NOT whole").select("user_id", "part_start", "part_end")
+    starts = with_session_start(parts, ["user_id"], "part_start", "part_end", gap).drop("part_end")
+    over_midnight = kept.where("NOT whole").join(starts, ["user_id", "part_start"]).groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"), F.count("*").alias("n_ratings"), F.count_distinct("film_id").alias("n_films")
     )
+    within_day = kept.where("whole").select(
+        "user_id", F.col("part_start").alias("session_start"), F.col("part_end").alias("session_end"), "n_ratings", "n_films"
+    )
+    return within_day.unionByName(over_midnight)
 
 
 def viewer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

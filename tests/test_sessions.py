@@ -24,3 +24,26 @@ def test_sessions_over_midnight_and_repeated_deliveries(spark):
     ]
     for order in (F.col("ts"), F.desc("ts"), F.rand(1)):
         assert sorted(map(tuple, sessions.sessions(table.orderBy(order)).collect())) == want
+
+
+def test_sessions_of_several_days_and_missing_values(spark):
+    day = 86_400
+    nonstop = [(1, t // 1000 % 7, 4, t, 0) for t in range(-day, 2 * day, 1000)]
+    rows = nonstop * 2 + [(2, None, 4, 50_000, 0), (2, None, 5, 50_001, 0), (2, 3, 5, 50_002, 0), (2, 3, 5, 50_002, None), (3, None, 4, day, 0)]
+    rows += [(None, 1, 4, 50_000, 0), (2, 1, 4, None, 0), (2, 1, 4, None, 0)]
+    table = spark.createDataFrame(rows, "user_id long, film_id long, rating int, ts long, received_at int")
+    want = [(1, -day, nonstop[-1][3], len(nonstop), 7), (2, 50_000, 50_002, 4, 1), (3, day, day, 1, 0)]
+    assert sorted(map(tuple, sessions.sessions(table).collect())) == want
+    assert sessions.sessions(table.limit(0)).count() == 0
+
+
+def test_every_rating_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(ts):
+        read.add(1)
+        return ts
+
+    table = spark.range(500).selectExpr("id % 9 AS user_id", "id AS film_id", "id * 700 AS ts")
+    found = sessions.sessions(table.withColumn("ts", F.udf(seen, "long").asNondeterministic()("ts"))).collect()
+    assert sum(r.n_ratings for r in found) == read.value == 500
